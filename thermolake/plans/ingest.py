@@ -76,6 +76,16 @@ def encode_json_messages(spark: SparkSession, root: str) -> DataFrame:
                            value.alias("value"))
 
 
+def replay_rejects(readings: DataFrame) -> DataFrame:
+    """Stored readings that cannot be sent as messages, with the reason."""
+    reason = (F.when(F.col("event_time").isNull(), F.lit("missing_event_time"))
+              .when(F.col("device").isNull(), F.lit("missing_device"))
+              .when(F.col("temperature").isNull(), F.lit("missing_temperature"))
+              .when(F.isnan("temperature") | (F.abs("temperature") == F.lit(float("inf"))),
+                    F.lit("non_finite_temperature")))
+    return readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 def payload_shape_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: valid payloads, multi-line ones, whole-number temperatures, extra keys."""
     shaped = validate.payload_shape(tables.messages(spark, root))
