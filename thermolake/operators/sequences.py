@@ -90,57 +90,72 @@ def with_segment_start(flagged: DataFrame, flag_col: str, out_col: str = "segmen
             .drop("_local", "_carry"))
 
 
-_LOCAL_SCHEMA = T.StructType([
+_SMOOTHED_SCHEMA = T.StructType([
     T.StructField("device", T.StringType()), T.StructField("_chunk", T.TimestampType()),
     T.StructField("message_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
     T.StructField("temperature", T.DoubleType()), T.StructField("_pos", T.LongType()),
-    T.StructField("_local", T.DoubleType()),
+    T.StructField("_y", T.DoubleType()),
 ])
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("device", T.StringType()), T.StructField("_chunk", T.TimestampType()),
-    T.StructField("_state", T.DoubleType()), T.StructField("_first_chunk", T.BooleanType()),
-])
+
+def _smoother(alpha: float):
+    def smooth(frame: pd.DataFrame) -> pd.DataFrame:
+        groups = frame.groupby(["device", "_chunk"], sort=False)
+        out = frame.copy()
+        out["_pos"] = groups.cumcount().astype("int64") + 1
+        out["_y"] = (groups["temperature"].ewm(alpha=alpha, adjust=False).mean()
+                     .reset_index(level=[0, 1], drop=True).sort_index())
+        return out[[f.name for f in _SMOOTHED_SCHEMA.fields]]
+
+    def run(batches):
+        # Partitions arrive sorted by (device, chunk, order); a chunk may
+        # straddle two Arrow batches, so the last chunk of each batch
+        # waits for the next one.
+        pending = None
+        for frame in batches:
+            if pending is not None:
+                frame = pd.concat([pending, frame], ignore_index=True)
+            last = (frame["device"] == frame["device"].iloc[-1]) & (frame["_chunk"] == frame["_chunk"].iloc[-1])
+            pending = frame[last].reset_index(drop=True)
+            done = frame[~last].reset_index(drop=True)
+            if len(done):
+                yield smooth(done)
+        if pending is not None and len(pending):
+            yield smooth(pending)
+
+    return run
 
 
 def with_ewma(base: DataFrame, alpha: float, out_col: str = "ewma") -> DataFrame:
     """Exponentially weighted moving average per device, reading by reading.
 
     The first reading's value is its temperature; each later one is
-    ``alpha * x + (1 - alpha) * previous``.  The recurrence is linear, so
-    each chunk is smoothed from a zero state (``_local``) and the state
-    entering the chunk, S, adds ``(1 - alpha) ** pos * S``.  States are
-    chained over the per-chunk summaries, one small group per device.
+    ``alpha * x + (1 - alpha) * previous``.  Each chunk is smoothed on
+    its own, starting from its first temperature (``_y``), in one
+    vectorised pass per partition.  Because the recurrence is linear,
+    entering a chunk with state S instead changes the value at position
+    p by ``(1 - alpha) ** p * (S - first)``.  The states are chained over
+    the per-chunk summaries with a SQL fold per device, whose input has
+    one element per chunk.
     """
     decay = 1.0 - alpha
-
-    def smooth_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["event_time", "message_id"], kind="mergesort").reset_index(drop=True)
-        x = np.concatenate([[0.0], pdf["temperature"].to_numpy(dtype="float64")])
-        local = pd.Series(x).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        pdf["_pos"] = np.arange(1, len(pdf) + 1, dtype="int64")
-        pdf["_local"] = local
-        return pdf[[f.name for f in _LOCAL_SCHEMA.fields]]
-
-    local = (base.select("device", "_chunk", "message_id", "event_time", "temperature")
-             .groupBy(*KEYS).applyInPandas(smooth_chunk, _LOCAL_SCHEMA))
-    summary = (local.groupBy(*KEYS)
-               .agg(F.max("_pos").alias("_n"), F.max_by("_local", "_pos").alias("_end"),
-                    F.min_by("temperature", "_pos").alias("_first")))
-
-    def chain_states(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk").reset_index(drop=True)
-        state = float(pdf["_first"].iloc[0])
-        states = []
-        for n, end in zip(pdf["_n"].to_numpy(), pdf["_end"].to_numpy()):
-            states.append(state)
-            state = decay ** int(n) * state + float(end)
-        pdf["_state"] = states
-        pdf["_first_chunk"] = np.arange(len(pdf)) == 0
-        return pdf[["device", "_chunk", "_state", "_first_chunk"]]
-
-    states = summary.groupBy("device").applyInPandas(chain_states, _STATE_SCHEMA)
-    out = local.join(states, on=list(KEYS), how="left")
-    value = (F.when(F.col("_first_chunk") & (F.col("_pos") == 1), F.col("temperature"))
-             .otherwise(F.pow(F.lit(decay), F.col("_pos")) * F.col("_state") + F.col("_local")))
-    return out.withColumn(out_col, value).drop("_pos", "_local", "_state", "_first_chunk")
+    ordered = (base.select("device", "_chunk", "message_id", "event_time", "temperature")
+               .sortWithinPartitions(*KEYS, *ORDER))
+    smoothed = ordered.mapInPandas(_smoother(alpha), _SMOOTHED_SCHEMA)
+    summary = (smoothed.groupBy(*KEYS)
+               .agg(F.max("_pos").alias("n"), F.max_by("_y", "_pos").alias("y_end"),
+                    F.min_by("temperature", "_pos").alias("x1")))
+    chunks = summary.groupBy("device").agg(F.sort_array(F.collect_list(F.struct("_chunk", "n", "y_end", "x1"))).alias("cs"))
+    init = F.struct(F.lit(None).cast("double").alias("s"),
+                    F.array().cast("array<struct<_chunk:timestamp,d:double>>").alias("out"))
+
+    def step(acc, c):
+        state = F.coalesce(acc["s"], c["x1"])
+        nxt = F.pow(F.lit(decay), c["n"]) * (state - c["x1"]) + c["y_end"]
+        entry = F.struct(c["_chunk"].alias("_chunk"), (state - c["x1"]).alias("d"))
+        return F.struct(nxt.alias("s"), F.concat(acc["out"], F.array(entry)).alias("out"))
+
+    states = (chunks.select("device", F.inline(F.aggregate("cs", init, step)["out"])))
+    out = smoothed.join(states, on=list(KEYS), how="left")
+    value = F.col("_y") + F.pow(F.lit(decay), F.col("_pos")) * F.col("d")
+    return out.withColumn(out_col, value).drop("_pos", "_y", "d")

@@ -78,7 +78,7 @@ def _archive(spark: SparkSession, windowed: DataFrame, job: str, prefix: str, nu
     windowed.select("message_id", "window_start", "window_end", "shard", "value").write.parquet(staged)
     rows = spark.read.parquet(staged)
     archive.write_archive(rows, path)
-    return archive.written_manifest(spark, path, rows, prefix, num_shards)
+    return archive.written_manifest(rows, path, prefix, num_shards)
 
 
 def raw_message_archive(spark: SparkSession, root: str, window_seconds: float = ARCHIVE_WINDOW,

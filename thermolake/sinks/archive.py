@@ -48,13 +48,24 @@ def _dirs(df: DataFrame) -> DataFrame:
             .withColumn("window", F.concat(_clock_digits("window_start"), F.lit("-"), _clock_digits("window_end"))))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-partition by folder with a fixed partition count.
+
+    A fixed count keeps adaptive execution from merging the partitions
+    into a few tasks: each task writes one file per folder it holds, so
+    many small windows need many tasks to be written in parallel.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "date", "window", "shard")
+
+
 def write_archive(windowed: DataFrame, path: str) -> None:
     """Write each (window, shard) group's values as one text file under ``path``.
 
     Rows are hash-partitioned by (date, window, shard), so every group is
     written by exactly one task and lands in exactly one file.
     """
-    out = _dirs(windowed).repartition("date", "window", "shard").select("date", "window", "shard", "value")
+    out = _spread(_dirs(windowed)).select("date", "window", "shard", "value")
     (out.write.mode("append").option("lineSep", RECORD_SEPARATOR)
      .partitionBy("date", "window", "shard").text(path))
 
@@ -65,7 +76,7 @@ def write_archive_batch(windowed: DataFrame, path: str, batch_id: int) -> None:
     Each batch holds only windows that closed in it, so their folders are
     new; dynamic overwrite of those folders makes a replay idempotent.
     """
-    out = _dirs(windowed).repartition("date", "window", "shard").select("date", "window", "shard", "value")
+    out = _spread(_dirs(windowed)).select("date", "window", "shard", "value")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", RECORD_SEPARATOR)
      .partitionBy("date", "window", "shard").text(path))
 
@@ -76,18 +87,21 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("path", F.input_file_name()))
 
 
-def written_manifest(spark: SparkSession, path: str, windowed: DataFrame, prefix: str = "raw",
-                     num_shards: int = 1) -> DataFrame:
-    """The manifest of the files present under ``path``, counted from their records.
+def folder_of(path: str) -> F.Column:
+    """The folder that holds the file of each (window, shard) under ``path``."""
+    return F.concat(F.lit(path.rstrip("/") + "/date="), F.col("date"), F.lit("/window="), F.col("window"),
+                    F.lit("/shard="), F.col("shard").cast("string"))
+
+
+def written_manifest(windowed: DataFrame, path: str, prefix: str = "raw", num_shards: int = 1) -> DataFrame:
+    """The manifest of an archive written from ``windowed`` under ``path``.
 
-    ``windowed`` (the rows that were archived) supplies each folder's
-    window bounds; counts and paths come from reading the files back.
+    Every non-empty (window, shard) folder holds exactly one file, so
+    the folder identifies the file; counts come from the archived rows
+    themselves rather than from listing thousands of folders.
     """
-    files = (read_archive(spark, path)
-             .select(F.col("date").cast("string").alias("date"), F.col("window").cast("string").alias("window"),
-                     F.col("shard").cast("int").alias("shard"), "path")
-             .groupBy("date", "window", "shard", "path").agg(F.count(F.lit(1)).alias("messages")))
-    bounds = _dirs(windowed.select("window_start", "window_end", "shard").distinct())
-    return (bounds.join(files, on=["date", "window", "shard"])
+    counts = (windowed.groupBy("window_start", "window_end", "shard")
+              .agg(F.count(F.lit(1)).alias("messages")))
+    return (_dirs(counts)
             .select("window_start", "window_end", "shard", F.lit(num_shards).alias("num_shards"),
-                    label(prefix, num_shards).alias("label"), "messages", "path"))
+                    label(prefix, num_shards).alias("label"), "messages", folder_of(path).alias("path")))
