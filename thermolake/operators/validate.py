@@ -92,3 +92,53 @@ def payload_shape(messages: DataFrame) -> DataFrame:
         F.col("value").contains("\n").alias("multi_line"),
         payload.temperature_written_as_integer().alias("integer_temperature"),
         (payload.top_level_key_count() > 3).alias("extra_keys")])
+
+
+# DuckDB reference for the validation rules, used to check the Spark
+# operators: one CTE chain ending in ``checked`` (every message with its
+# reject reason) and ``valid_readings`` (typed fields of valid rows).
+# DuckDB's JSON reader accepts NaN and Infinity, which strict JSON does
+# not, so those tokens are rejected explicitly.
+VALID_READINGS_SQL = r"""
+parsed AS (
+  SELECT message_id, event_time, received_at, value,
+         CASE WHEN value IS NOT NULL AND json_valid(value)
+                   AND NOT regexp_matches(value, '[:\[,]\s*-?(NaN|Infinity)')
+                   AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
+  FROM sensor_messages
+),
+typed AS (
+  SELECT *, json_type(j, '$.timestamp') AS t_ts, json_type(j, '$.device') AS t_dev,
+         json_type(j, '$.temperature') AS t_temp
+  FROM parsed
+),
+checked AS (
+  SELECT message_id, event_time, received_at, value, j,
+    CASE WHEN event_time IS NULL THEN 'missing_event_time'
+         WHEN j IS NULL THEN 'malformed'
+         WHEN coalesce(t_ts, 'NULL') = 'NULL' OR coalesce(t_dev, 'NULL') = 'NULL'
+              OR coalesce(t_temp, 'NULL') = 'NULL' THEN 'missing_field'
+         WHEN NOT (t_ts = 'BIGINT' OR (t_ts = 'UBIGINT'
+                   AND TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) IS NOT NULL))
+              OR t_dev <> 'VARCHAR' OR t_temp NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'wrong_type'
+    END AS reject_reason
+  FROM typed
+),
+valid_readings AS (
+  SELECT message_id, event_time, received_at, value,
+         CAST(json_extract_string(j, '$.timestamp') AS BIGINT) AS "timestamp",
+         json_extract_string(j, '$.device') AS device,
+         CAST(json_extract_string(j, '$.temperature') AS DOUBLE) AS temperature
+  FROM checked WHERE reject_reason IS NULL
+),
+located AS (
+  SELECT v.*, d.location FROM valid_readings v LEFT JOIN device_locations d ON v.device = d.device
+)"""
+
+VALIDATE_READINGS_SQL = "WITH " + VALID_READINGS_SQL + """
+SELECT c.message_id, c.event_time,
+       CASE WHEN c.reject_reason IS NULL THEN CAST(json_extract_string(c.j, '$.timestamp') AS BIGINT) END AS "timestamp",
+       CASE WHEN c.reject_reason IS NULL THEN json_extract_string(c.j, '$.device') END AS device,
+       CASE WHEN c.reject_reason IS NULL THEN CAST(json_extract_string(c.j, '$.temperature') AS DOUBLE) END AS temperature,
+       c.reject_reason
+FROM checked c"""

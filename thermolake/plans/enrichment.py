@@ -107,3 +107,27 @@ def window_sliding(spark, root: str, size: float = WINDOW_SIZE, slide: float = W
     from thermolake.sources import tables
     v = validate.valid_readings(tables.messages(spark, root))
     return windows.sliding(v, size, slide).select("message_id", "event_time", "window_start", "window_end")
+
+
+# DuckDB reference: the one sliding window ending at each reading's
+# 5-second bucket end is a range frame of 12 buckets per location.
+JOIN_WINDOW_AVERAGE_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+b AS (SELECT *, epoch_us(event_time) // 5000000 AS k FROM located)
+SELECT message_id, event_time, location, to_timestamp((k + 1) * 5) AS window_end,
+       CASE WHEN location IS NOT NULL THEN
+         avg(temperature) OVER (PARTITION BY location ORDER BY k RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+       END AS avg_temperature
+FROM b"""
+
+LOCATION_HALF_DAY_MEAN_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+b AS (SELECT *, epoch_us(event_time) // 3600000000 AS k FROM located)
+SELECT message_id, event_time, location,
+       CASE WHEN location IS NOT NULL THEN
+         avg(temperature) OVER (PARTITION BY location ORDER BY k RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+       END AS avg_temperature
+FROM b"""
+
+WINDOW_TUMBLING_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT message_id, event_time, to_timestamp((epoch_us(event_time) // 5000000) * 5) AS window_start,
+       to_timestamp((epoch_us(event_time) // 5000000) * 5 + 5) AS window_end
+FROM valid_readings"""

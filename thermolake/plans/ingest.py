@@ -143,3 +143,30 @@ def approx_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 200
     return (lat.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("hour_start", "rows", F.col("_q")[0].alias("p50_seconds"),
                     F.col("_q")[1].alias("p95_seconds"), F.col("_q")[2].alias("p99_seconds")))
+
+
+# DuckDB references.
+MESSAGE_SIZE_PROFILE_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, coalesce(sum(octet_length(encode(value))), 0)::BIGINT AS total_bytes,
+       max(octet_length(encode(value)))::BIGINT AS max_bytes, count(*) FILTER (WHERE octet_length(encode(value)) > 1024) AS over_1kb
+FROM sensor_messages WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+ARRIVAL_LATENCY_STATS_SQL = """
+WITH l AS (SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start,
+                  (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS latency
+           FROM sensor_messages WHERE event_time IS NOT NULL)
+SELECT hour_start, count(*) AS rows, count(*) FILTER (WHERE latency > 60) AS late_rows,
+       avg(latency) AS avg_latency_seconds, max(latency) AS max_latency_seconds
+FROM l GROUP BY hour_start"""
+
+REJECT_REASON_SUMMARY_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT reject_reason AS reason, count(*) AS rejects, count(*) / (SELECT count(*) FROM sensor_messages) AS share
+FROM checked WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
+
+OUT_OF_RANGE_READINGS_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT message_id, event_time, device, temperature FROM valid_readings
+WHERE temperature < -40 OR temperature > 85"""
+
+JOIN_DEVICE_LOCATION_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT message_id, event_time, device, location FROM located"""

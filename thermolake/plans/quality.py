@@ -92,3 +92,15 @@ def readings_dedup(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.min_by(F.struct("reading_id", "event_time", "timestamp", "device", "temperature"),
                            F.col("reading_id")).alias("r")))
     return first.select("r.reading_id", "r.event_time", "r.timestamp", "r.device", "r.temperature")
+
+
+# DuckDB references.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT message_id, count(*) AS deliveries,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sensor_messages s2 WHERE s2.message_id = s.message_id)) AS exact_copies,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM sensor_messages s GROUP BY message_id HAVING count(*) > 1"""
+
+READINGS_DEDUP_SQL = """
+SELECT DISTINCT ON (device, event_time, "timestamp", temperature) reading_id, event_time, "timestamp", device, temperature
+FROM sensor_readings ORDER BY device, event_time, "timestamp", temperature, reading_id"""

@@ -206,3 +206,72 @@ def silent_devices(spark: SparkSession, root: str) -> DataFrame:
 def agg_sliding_average(spark: SparkSession, root: str, size: float = 60, slide: float = 5) -> DataFrame:
     """Mean temperature per location and sliding window (NULL locations left out)."""
     return windows.sliding_location_means(located(spark, root), size, slide)
+
+
+_LOCATED = "WITH " + validate.VALID_READINGS_SQL
+
+# DuckDB references for the report jobs.
+AGG_SLIDING_AVERAGE_SQL = _LOCATED + """,
+w AS (SELECT location, temperature, epoch_us(event_time) // 5000000 - g.i AS s
+      FROM located, range(0, 12) AS g(i) WHERE location IS NOT NULL)
+SELECT location, to_timestamp(s * 5) AS window_start, to_timestamp(s * 5 + 60) AS window_end,
+       count(*) AS readings, avg(temperature) AS avg_temperature
+FROM w GROUP BY location, s"""
+
+LOCATION_MINUTE_MEANS_SQL = _LOCATED + """
+SELECT location, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute_start, count(*) AS readings,
+       avg(temperature) AS avg_temperature, min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM located GROUP BY ALL"""
+
+LOCATION_HOURLY_SUMMARY_SQL = _LOCATED + """
+SELECT location, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS readings,
+       count(DISTINCT device) AS devices, avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, stddev_samp(temperature) AS stddev_temperature
+FROM located GROUP BY ALL"""
+
+DEVICE_DAILY_SUMMARY_SQL = _LOCATED + """,
+d AS (SELECT DISTINCT ON (message_id) * FROM valid_readings)
+SELECT device, CAST(time_bucket(INTERVAL 1 DAY, event_time) AS DATE) AS day, count(*) AS readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(temperature) AS avg_temperature,
+       arg_min(temperature, (event_time, temperature)) AS first_temperature,
+       arg_max(temperature, (event_time, temperature)) AS last_temperature
+FROM d GROUP BY ALL"""
+
+HOTTEST_LOCATIONS_TOPK_SQL = _LOCATED + """,
+daily AS (SELECT CAST(time_bucket(INTERVAL 1 DAY, event_time) AS DATE) AS day, location,
+                 avg(temperature) AS avg_temperature, count(*) AS readings
+          FROM located WHERE location IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY avg_temperature DESC, encode(location)) AS rank FROM daily)
+SELECT day, CAST(rank AS INTEGER) AS rank, location, avg_temperature, readings FROM r WHERE rank <= 5"""
+
+TEMPERATURE_ROLLUP_SQL = _LOCATED + """,
+r AS (SELECT location, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, temperature
+      FROM located WHERE location IS NOT NULL)
+SELECT CASE grouping(location, hour_start) WHEN 0 THEN 'location_hour' WHEN 1 THEN 'location' ELSE 'total' END AS level,
+       location, hour_start, count(*) AS readings, avg(temperature) AS avg_temperature
+FROM r GROUP BY ROLLUP (location, hour_start)"""
+
+LOCATION_DAY_PERCENTILES_SQL = _LOCATED + """
+SELECT location, CAST(time_bucket(INTERVAL 1 DAY, event_time) AS DATE) AS day, count(*) AS readings,
+       quantile_disc(temperature, 0.5) AS median, quantile_disc(temperature, 0.9) AS p90
+FROM located WHERE location IS NOT NULL GROUP BY ALL"""
+
+DEVICE_CLOCK_SKEW_SQL = _LOCATED + """,
+d AS (SELECT DISTINCT ON (message_id) * FROM valid_readings)
+SELECT device, count(*) AS readings, min("timestamp" - epoch_us(event_time) // 1000000) AS min_skew,
+       max("timestamp" - epoch_us(event_time) // 1000000) AS max_skew,
+       min("timestamp") > 100000000000 AS millis_clock
+FROM d GROUP BY device"""
+
+UNKNOWN_DEVICE_REPORT_SQL = _LOCATED + """
+SELECT device, count(*) AS messages, min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM valid_readings WHERE device NOT IN (SELECT device FROM device_locations) GROUP BY device"""
+
+LOOKUP_COVERAGE_SQL = _LOCATED + """,
+per_device AS (SELECT device, count(*) AS n FROM valid_readings GROUP BY device)
+SELECT d.location, count(*) AS registered, count(p.n) AS reporting, coalesce(sum(p.n), 0)::BIGINT AS readings
+FROM device_locations d LEFT JOIN per_device p ON d.device = p.device GROUP BY d.location"""
+
+SILENT_DEVICES_SQL = _LOCATED + """
+SELECT device, location FROM device_locations
+WHERE device NOT IN (SELECT device FROM valid_readings)"""
