@@ -72,23 +72,23 @@ def test_stream_equals_batch_and_resumes(spark, tmp_path):
     rows = [(o, "sensor-1", t) for o, _, t in RAMP]
     msgs = _messages(spark, rows)
     src = tmp_path / "in"
-    # Two input files: the stream is stopped after the first and restarted.
-    msgs.where(F.col("message_id").cast("int") < 7).write.parquet(str(src / "a"))
     far = spark.createDataFrame([(None, dt.datetime(2100, 1, 1), None, dt.datetime(2100, 1, 1))], schemas.MESSAGE_LOG)
     reg = _registry(spark)
 
     def run():
-        stream = (spark.readStream.schema(schemas.MESSAGE_LOG).option("recursiveFileLookup", "true")
-                  .option("maxFilesPerTrigger", 1).parquet(str(src)))
+        stream = spark.readStream.schema(schemas.MESSAGE_LOG).option("recursiveFileLookup", "true").parquet(str(src))
         writer = live.write_results(live.enrich_stream(stream, reg, delay="0 seconds"),
                                     str(tmp_path / "out"), str(tmp_path / "ck"))
         runner.run_available(writer)
 
+    # The stream stops after each input and restarts on its checkpoint.
+    msgs.where(F.col("message_id").cast("int") < 7).write.parquet(str(src / "a"))
     run()
     msgs.where(F.col("message_id").cast("int") >= 7).write.parquet(str(src / "b"))
-    far.write.parquet(str(src / "c"))
-    far.write.parquet(str(src / "d"))
     run()
+    for marker in ("c", "d"):
+        far.coalesce(1).write.parquet(str(src / marker))
+        run()
     out = spark.read.parquet(str(tmp_path / "out")).orderBy("temperature").collect()
     assert len(out) == 13
     assert [r[schemas.AVG_LAST_MINUTE] for r in out] == pytest.approx(RAMP_MEANS)
@@ -164,3 +164,21 @@ def test_reject_reasons(spark):
     for i, (_, want) in enumerate(FIXTURE_MESSAGES):
         assert got[str(i)] == want
     assert got["null-time"] == "missing_event_time"
+
+
+def test_backfill_replay_equals_batch(spark, data_dir):
+    from thermolake.plans import ingest, outputs
+    from thermolake.sources import tables
+    root = f"{data_dir}/sf0.01"
+    cols = ["timestamp", "device", "temperature", "location", schemas.AVG_LAST_MINUTE]
+    replayed = outputs.readings_backfill_replay(spark, root).select(cols).toPandas()
+    msgs = ingest.encode_json_messages(spark, root).withColumn("received_at", F.col("event_time"))
+    batch = enrichment.enriched_results(msgs, tables.registry(spark, root)).select(cols).toPandas()
+    key = ["timestamp", "device", "temperature"]
+    a = replayed.sort_values(key + [schemas.AVG_LAST_MINUTE]).reset_index(drop=True)
+    b = batch.sort_values(key + [schemas.AVG_LAST_MINUTE]).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert (a[key] == b[key]).all().all()
+    diff = (a[schemas.AVG_LAST_MINUTE] - b[schemas.AVG_LAST_MINUTE]).abs().fillna(0)
+    assert diff.max() < 1e-9
+    assert (a[schemas.AVG_LAST_MINUTE].isna() == b[schemas.AVG_LAST_MINUTE].isna()).all()

@@ -151,21 +151,29 @@ def readings_backfill_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay stored readings as timed messages through the live enrichment; return the results.
 
     The whole table is delivered in the first micro-batch, so no reading
-    is late; two trailing far-future marker messages (rejected as
-    malformed, never written) advance the watermark past every window
-    so all windows close.  Unsendable readings go to a rejects folder.
+    is late.  Then two far-future marker messages (rejected as malformed,
+    never written) are delivered in two further runs of the same query,
+    restarted on its checkpoint: the first moves the watermark past every
+    window, the second lets the query close them.  Unsendable readings go
+    to a rejects folder.
     """
     base = run_dir(spark, "replay")
     stored = tables.stored_readings(spark, root)
     ingest.replay_rejects(stored).write.parquet(f"{base}/rejects")
     msgs = ingest.encode_json_messages(spark, root).withColumn("received_at", F.col("event_time"))
     msgs.write.parquet(f"{base}/input/part=0")
+    registry = tables.registry(spark, root)
+
+    def run() -> None:
+        stream = (spark.readStream.schema(schemas.MESSAGE_LOG).option("recursiveFileLookup", "true")
+                  .parquet(f"{base}/input"))
+        results = live.enrich_stream(stream, registry)
+        runner.run_available(live.write_results(results, f"{base}/results", f"{base}/checkpoint"))
+
+    run()
     far = spark.sql("SELECT CAST(NULL AS STRING) AS message_id, TIMESTAMP'9999-01-01 00:00:00' AS event_time, "
                     "CAST(NULL AS STRING) AS value, TIMESTAMP'9999-01-01 00:00:00' AS received_at")
-    far.write.parquet(f"{base}/input/part=1")
-    far.write.parquet(f"{base}/input/part=2")
-    stream = (spark.readStream.schema(schemas.MESSAGE_LOG).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(f"{base}/input"))
-    results = live.enrich_stream(stream, tables.registry(spark, root))
-    runner.run_available(live.write_results(results, f"{base}/results", f"{base}/checkpoint"))
+    for marker in (1, 2):
+        far.coalesce(1).write.parquet(f"{base}/input/part={marker}")
+        run()
     return spark.read.parquet(f"{base}/results")
