@@ -98,3 +98,23 @@ def test_ewma_matches_loop(spark, data_dir, distinct):
     assert len(got) == len(want)
     diff = np.array([abs(got.loc[m, "ewma"] - v) for m, v in want.items()])
     assert diff.max() < 1e-9
+
+
+def test_readings_quality_report(spark, data_dir):
+    from thermolake.plans import quality
+    root = f"{data_dir}/sf0.01"
+    counts = duckdb_result(root, """
+        SELECT count(*) FILTER (WHERE event_time IS NULL) AS null_event_time,
+               count(*) FILTER (WHERE device IS NULL) AS null_device,
+               count(*) FILTER (WHERE temperature IS NULL) AS null_temperature,
+               count(*) FILTER (WHERE isnan(temperature)) AS nan_temperature,
+               count(*) - (SELECT count(*) FROM (SELECT DISTINCT device, event_time, "timestamp",
+                                                   temperature FROM sensor_readings)) AS repeated_reading
+        FROM sensor_readings""").iloc[0].to_dict()
+    r = duckdb_result(root, "SELECT reading_id, event_time FROM sensor_readings ORDER BY reading_id")
+    r["event_time"] = _utc(r["event_time"])
+    prev_max = r.event_time.cummax().shift()
+    counts["late_load"] = int((r.event_time < prev_max - pd.Timedelta(minutes=10)).sum())
+    want = {k: int(v) for k, v in counts.items()}
+    got = {row.issue: row.rows for row in quality.readings_quality_report(spark, root).collect()}
+    assert got == want, (got, want)
