@@ -95,14 +95,16 @@ def with_window_mean(located: DataFrame, size: float = 60, slide: float = 5,
     """Give each reading the mean of the one window ending where its slide bucket ends.
 
     Adds ``window_end`` (= the reading's bucket end) and ``mean_col``.
-    Readings are hash-partitioned once by (location, bucket end); the
-    partial sums are taken from that same exchange, so Spark reuses it
-    and the input is scanned and parsed once.  The join back then needs
-    no second shuffle of the readings.
+    Readings are hash-partitioned once by (location, bucket end), and
+    the join back to the window means uses that partitioning, so the
+    readings are shuffled once.  The mean branch computes its partial
+    sums from a column-pruned copy of the same input (Catalyst prunes
+    the two exchanges differently, so the input is read twice); it
+    shuffles only one partial row per location, bucket and task.
 
     The location enters the keys as a non-nullable code ('+' and the
-    name, or '-' for no location) so the optimizer infers no NULL
-    filter that would make the two branches differ.
+    name, or '-' for no location) so the optimizer infers no extra NULL
+    filter on the mean side.
 
     With ``watermark_col`` (the event-time watermark when the reading
     arrived), a reading counts in a window only if it arrived while the
