@@ -182,3 +182,31 @@ def test_backfill_replay_equals_batch(spark, data_dir):
     diff = (a[schemas.AVG_LAST_MINUTE] - b[schemas.AVG_LAST_MINUTE]).abs().fillna(0)
     assert diff.max() < 1e-9
     assert (a[schemas.AVG_LAST_MINUTE].isna() == b[schemas.AVG_LAST_MINUTE].isna()).all()
+
+
+def test_parse_fields_match_strict_json(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    src = spark.read.parquet(f"{root}/sensor_messages.parquet")
+    got = validate.parse_json_readings(src).toPandas()
+    values = src.select("value").toPandas()["value"]
+
+    def no_constants(x):
+        raise ValueError(x)
+
+    for (_, g), value in zip(got.iterrows(), values):
+        try:
+            doc = json.loads(value, parse_constant=no_constants) if value is not None else None
+        except ValueError:
+            doc = None
+        doc = doc if isinstance(doc, dict) else {}
+        ts, dev, temp = doc.get("timestamp"), doc.get("device"), doc.get("temperature")
+        want_ts = ts if type(ts) is int and -2**63 <= ts < 2**63 else None
+        want_dev = dev if type(dev) is str else None
+        want_temp = float(temp) if type(temp) in (int, float) else None
+        assert (None if pd_isna(g.timestamp) else int(g.timestamp)) == want_ts, value
+        assert (None if pd_isna(g.device) else g.device) == want_dev, value
+        assert (None if pd_isna(g.temperature) else g.temperature) == want_temp, value
+
+
+def pd_isna(v):
+    return v is None or (isinstance(v, float) and math.isnan(v)) or str(v) in ("<NA>", "nan", "NaT")
