@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.llm import byte_bpe, decontaminate, sharding, similarity_join
+from thermolake.llm import byte_bpe, decontaminate, personal_data, sharding, similarity_join, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +45,25 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, by a model fitted on two thirds of the labels.
+
+    A hash of doc_id holds out the other third, so that the scores can be
+    measured on labels the model hasn't seen.
+    """
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train(docs, _table(spark, root, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and spans by kind."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    count = lambda k: F.size(F.filter("base", lambda x: x["kind"] == k)).cast("long")
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.FORMATS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("base"), F.col("learned")).alias("spans"))
