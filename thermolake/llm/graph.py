@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -21,19 +21,22 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     rounds.  A node's neighbours are only ever reduced to their minimum,
     never gathered.  Rounds are written under ``folder``, a shared folder.
     """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), f"{folder}/0")
-    state, turn = None, 0
-    while True:
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if tuple(now) == state or not now[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                edges.select("b", "b").distinct())
-        state, turn = tuple(now), turn + 1
+    def round_of(df: DataFrame, name: int) -> tuple[DataFrame, tuple]:
+        # The state is measured while the round is written.
+        seen = Observation()
+        out = stored(df.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")),
+                     f"{folder}/{name}")
+        return out, tuple(seen.get.values())
+
+    edges, state = round_of(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), 0)
+    before, turn = None, 0
+    while state != before and state[0]:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least).where("a <> b").distinct())
-        edges = stored(small, f"{folder}/{turn}")
+        before, turn = state, turn + 1
+        edges, state = round_of(small, turn)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

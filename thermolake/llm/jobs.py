@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.llm import byte_bpe, decontaminate, personal_data, sharding, similarity_join, toxicity
+from thermolake.llm import (byte_bpe, decontaminate, licences, passages, personal_data, quality_rules, sharding,
+                            similarity_join, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +68,30 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.FORMATS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
                         personal_data.listed(F.col("base"), F.col("learned")).alias("spans"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of forty words or more that a document shares with an earlier one."""
+    return passages.shared_passages(_table(spark, root, "documents"), least=40)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of each document, and whether it is kept.
+
+    Short and repetitive documents fail at once; learned rules judge the rest.
+    """
+    judged = quality_rules.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & (F.col("rule") == 0)).alias("kept"), "rule")
+
+
+def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens in each document and in each of its lines."""
+    tokens = byte_bpe.read_ranks(byte_bpe.default_ranks())
+    return token_counts.count_section_tokens(_table(spark, root, "documents"), tokens, border="\n", rule="most")
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in the documents, with coverage and place."""
+    return licences.find_licences(_table(spark, root, "documents"))
