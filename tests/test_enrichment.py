@@ -152,6 +152,9 @@ FIXTURE_MESSAGES = [
     ('[{"timestamp":1,"device":"d","temperature":1}]', "malformed"),
     ("", "malformed"),
     ('{"timestamp":1,"device":"d","temperature":1} trailing', "malformed"),
+    ('{"timestamp":1,"device":"d","temperature":1},0]', "malformed"),
+    ('{"timestamp":1,"device":"d","temperature":1},0] trailing', "malformed"),
+    ('{"timestamp":1,"device":"d]","temperature":1,"x":[1,2]}', None),
     ('{"timestamp":1.0,"device":"d","temperature":1}', "wrong_type"),
     ('{"timestamp":99999999999999999999,"device":"d","temperature":1}', "wrong_type"),
 ]

@@ -10,7 +10,9 @@ Spark's ``try_parse_json`` is a strict parser except that it ignores
 text after the first complete value.  Parsing ``[value,0]`` instead
 closes that gap: any trailing text makes the array invalid or gives it a
 third element, so an array of exactly (object, 0) means the payload was
-one object and nothing else.  The parse builds one binary variant per
+one object and nothing else.  Text that closes the array itself, such as
+``{...},0]``, could still pass; a payload with a ``]`` is therefore parsed as
+``[0,value]`` too, where such text makes a third element.  The parse builds one binary variant per
 message; every check below reads that variant, so the text is parsed
 once and everything stays inside whole-stage codegen.
 """
@@ -55,6 +57,8 @@ def with_parsed_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
         & F.try_variant_get(doc, "$[2]", "variant").isNull()
         & (F.try_variant_get(doc, "$[1]", "int") == F.lit(0))
         & F.schema_of_variant(F.col(_OBJ)).startswith("OBJECT<")
+        & F.when(value.contains("]"), F.try_variant_get(
+            F.try_parse_json(F.concat(F.lit("[0,"), value, F.lit("]"))), "$[2]", "variant").isNull()).otherwise(True)
     )
     df = df.withColumn(_SHAPE_OK, F.coalesce(shape_ok, F.lit(False)))
     for name in FIELDS:

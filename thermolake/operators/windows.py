@@ -95,12 +95,11 @@ def with_window_mean(located: DataFrame, size: float = 60, slide: float = 5,
     """Give each reading the mean of the one window ending where its slide bucket ends.
 
     Adds ``window_end`` (= the reading's bucket end) and ``mean_col``.
-    Readings are hash-partitioned once by (location, bucket end), and
-    the join back to the window means uses that partitioning, so the
-    readings are shuffled once.  The mean branch computes its partial
-    sums from a column-pruned copy of the same input (Catalyst prunes
-    the two exchanges differently, so the input is read twice); it
-    shuffles only one partial row per location, bucket and task.
+    Readings are summed per location and bucket before any shuffle, so the
+    means come from one partial row per location, bucket and task.  How to
+    join the readings with the means is left to Spark: it broadcasts small
+    means, and in a shuffle it can split a busy location's bucket.  The input
+    is read once for the means and once for the readings.
 
     The location enters the keys as a non-nullable code ('+' and the
     name, or '-' for no location) so the optimizer infers no extra NULL
@@ -114,8 +113,7 @@ def with_window_mean(located: DataFrame, size: float = 60, slide: float = 5,
     lkey = F.coalesce(F.concat(F.lit("+"), F.col("location")), F.lit("-"))
     rows = (with_bucket_end(located, slide)
             .where(F.col("bucket_end").isNotNull())
-            .withColumn("_lkey", lkey)
-            .repartition("_lkey", "bucket_end"))
+            .withColumn("_lkey", lkey))
     keys = (watermark_col,) if watermark_col else ()
     partials = (rows.groupBy("_lkey", "bucket_end", *keys)
                 .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temp_sum")))

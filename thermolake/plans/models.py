@@ -41,7 +41,7 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 
 def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """Nearest center by squared Euclidean distance; the k centers travel as literals."""
+    """Nearest center and its squared Euclidean distance; the k centers travel as literals."""
     dists = [sum((F.col(f"z_{c}") - F.lit(float(v))) ** 2 for c, v in zip(FEATURES, center))
              for center in centers]
     best = F.lit(0)
@@ -49,33 +49,45 @@ def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
     for i, d in enumerate(dists[1:], start=1):
         best = F.when(d < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(best_d, d)
-    return df.withColumn("cluster", best.cast("int"))
+    return df.withColumn("cluster", best.cast("int")).withColumn("_distance", best_d)
 
 
-def device_profile_clusters(spark: SparkSession, root: str, k: int = CLUSTERS, seed: int = 7,
-                            max_refinements: int = 50) -> DataFrame:
+def refine_clusters(z: DataFrame, centers: list[list[float]], max_refinements: int = 1000) -> DataFrame:
+    """Move centers to their members' means until nothing changes.
+
+    A center left without members moves to the device farthest from its
+    own center.  Only when all devices sit on their centers can a cluster
+    stay empty.  Raises RuntimeError if ``max_refinements`` don't suffice.
+    """
+    for _ in range(max_refinements):
+        assigned = _assign(z, centers)
+        # At most one row per cluster comes back to the driver.
+        rows = assigned.groupBy("cluster").agg(*[F.avg(f"z_{c}").alias(c) for c in FEATURES]).collect()
+        means = {r["cluster"]: [r[c] for c in FEATURES] for r in rows}
+        empty = [i for i in range(len(centers)) if i not in means]
+        far = assigned.where("_distance > 0").orderBy(F.desc("_distance"), "device").limit(1).collect() if empty else []
+        if far:
+            means[empty[0]] = [far[0][f"z_{c}"] for c in FEATURES]
+        moved = max((abs(a - b) for i, m in means.items() for a, b in zip(m, centers[i])), default=0.0)
+        centers = [means.get(i, c) for i, c in enumerate(centers)]
+        if moved < 1e-12:
+            return assigned.drop("_distance")
+    raise RuntimeError(f"clusters still change after {max_refinements} refinements")
+
+
+def device_profile_clusters(spark: SparkSession, root: str, k: int = CLUSTERS, seed: int = 7) -> DataFrame:
     """Devices grouped into ``k`` clusters of standardised (level, spread, drift) with k-means.
 
-    Spark ML's k-means gives the start; Lloyd steps (centers = member
-    means, reassignment to the nearest center) then run to a fixed point,
-    so every device ends nearest to its own cluster's mean.
+    Spark ML's k-means gives the start, and ``refine_clusters`` takes it to a
+    fixed point, so every device ends nearest to its own cluster's mean.
     """
     z = _standardised(device_features(spark, root)).persist()
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="_v").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=100).fit(vec)
-    centers = [list(c) for c in model.clusterCenters()]
-    assigned = _assign(z, centers)
-    for _ in range(max_refinements):
-        # At most k rows come back to the driver.
-        rows = assigned.groupBy("cluster").agg(*[F.avg(f"z_{c}").alias(c) for c in FEATURES]).collect()
-        if len(rows) < k:
-            break
-        means = [[r[c] for c in FEATURES] for r in sorted(rows, key=lambda r: r["cluster"])]
-        shift_size = max(abs(a - b) for m, c in zip(means, centers) for a, b in zip(m, c))
-        centers = means
-        assigned = _assign(z, centers)
-        if shift_size < 1e-12:
-            break
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    # With fewer distinct devices than clusters, k-means gives fewer centers.
+    centers += [centers[0]] * (k - len(centers))
+    assigned = refine_clusters(z, centers)
     z.unpersist()
     return assigned.select("device", *FEATURES, "cluster")
 
@@ -85,23 +97,24 @@ FORECAST_HOURS = 6
 RECENT_PRIOR_READINGS = 5.0
 
 
-def _hourly(spark: SparkSession, root: str) -> DataFrame:
-    rows = summaries.located(spark, root).where(F.col("location").isNotNull())
+# A republished reading can carry an event time this many seconds past the span.
+REPUBLISH_LAG = 30
+
+
+def _hourly(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("location", utc_hour("event_time").alias("hour_start"))
             .agg(F.avg("temperature").alias("m"), F.count(F.lit(1)).alias("n")))
 
 
-def _span_hours(hourly: DataFrame, horizon: int) -> list:
-    """The last ``horizon`` hours of the span, skipping straggler hours.
+def forecast_hours(rows: DataFrame, horizon: int) -> list:
+    """The last ``horizon`` hours of the readings' span.
 
-    An hour counts when it holds at least 1% of the median hourly
-    volume, so a few late republished copies past the end do not shift
-    the horizon.  At most ``horizon`` rows reach the driver.
+    The span ends REPUBLISH_LAG seconds before the greatest event time, however
+    many readings the last hours hold.
     """
-    per_hour = hourly.groupBy("hour_start").agg(F.sum("n").alias("n"))
-    med = per_hour.agg(F.percentile_approx("n", 0.5).alias("med")).first()["med"]
-    kept = per_hour.where(F.col("n") >= F.lit(0.01 * med)).orderBy(F.desc("hour_start")).limit(horizon)
-    return sorted(r["hour_start"] for r in kept.collect())
+    last = rows.agg(shift(F.max("event_time"), -REPUBLISH_LAG).alias("end")).select(utc_hour("end").alias("last"))
+    hours = last.where("last is not null").select(F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("back"), "last")
+    return sorted(r[0] for r in hours.select(F.timestamp_seconds(F.unix_timestamp("last") - 3600 * F.col("back"))).collect())
 
 
 def location_mean_forecast(spark: SparkSession, root: str, horizon: int = FORECAST_HOURS,
@@ -115,8 +128,10 @@ def location_mean_forecast(spark: SparkSession, root: str, horizon: int = FORECA
     location's last de-seasonalised hourly mean (n readings) towards its
     long-run de-seasonalised mean with weight n / (n + prior).
     """
-    hourly = _hourly(spark, root)
-    hours = _span_hours(hourly, horizon)
+    rows = summaries.located(spark, root).where(F.col("location").isNotNull())
+    hourly, hours = _hourly(rows), forecast_hours(rows, horizon)
+    if not hours:
+        return hourly.select("location", "hour_start", F.col("m").alias("forecast_temperature"))
     train = hourly.where(F.col("hour_start") < F.lit(hours[0]))
     loc_mean = train.groupBy("location").agg(F.avg("m").alias("_lm"))
     dev = train.join(loc_mean, "location").withColumn("_hod", F.hour("hour_start"))

@@ -73,12 +73,8 @@ def window_file_manifest(spark: SparkSession, root: str, window_seconds: float =
 
 def _archive(spark: SparkSession, windowed: DataFrame, job: str, prefix: str, num_shards: int) -> DataFrame:
     path = run_dir(spark, job)
-    staged = f"{path}-input"
-    # Stage the rows once so the files and the manifest describe the same rows.
-    windowed.select("message_id", "window_start", "window_end", "shard", "value").write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    archive.write_archive(rows, path)
-    return archive.written_manifest(rows, path, prefix, num_shards)
+    archive.write_archive(windowed, path)
+    return archive.written_manifest(windowed, path, prefix, num_shards)
 
 
 def raw_message_archive(spark: SparkSession, root: str, window_seconds: float = ARCHIVE_WINDOW,

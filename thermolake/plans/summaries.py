@@ -134,9 +134,9 @@ def heavy_hitter_devices(spark: SparkSession, root: str, min_share: float = HEAV
     the total is the sum over the per-device aggregate.
     """
     per_device = valid(spark, root).groupBy("device").agg(F.count(F.lit(1)).alias("messages_approx"))
-    total = F.sum("messages_approx").over(Window.partitionBy())
-    return (per_device.withColumn("share_approx", F.col("messages_approx") / total)
-            .where(F.col("share_approx") >= F.lit(min_share)))
+    total = per_device.agg(F.sum("messages_approx").alias("_total"))  # one row
+    return (per_device.crossJoin(total).where(F.col("messages_approx") / F.col("_total") >= F.lit(min_share))
+            .select("device", "messages_approx", (F.col("messages_approx") / F.col("_total")).alias("share_approx")))
 
 
 def device_offset_vs_location(spark: SparkSession, root: str) -> DataFrame:

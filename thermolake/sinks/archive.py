@@ -48,14 +48,19 @@ def _dirs(df: DataFrame) -> DataFrame:
             .withColumn("window", F.concat(_clock_digits("window_start"), F.lit("-"), _clock_digits("window_end"))))
 
 
+#: Files that one task writes, on average.
+FOLDERS_PER_TASK = 500
+
+
 def _spread(df: DataFrame) -> DataFrame:
-    """Hash-partition by folder with a fixed partition count.
+    """Hash-partition by folder, with a partition for every FOLDERS_PER_TASK folders.
 
-    A fixed count keeps adaptive execution from merging the partitions
+    A stated count keeps adaptive execution from merging the partitions
     into a few tasks: each task writes one file per folder it holds, so
     many small windows need many tasks to be written in parallel.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folders = df.select("date", "window", "shard").distinct().count()
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), folders // FOLDERS_PER_TASK)
     return df.repartition(n, "date", "window", "shard")
 
 

@@ -14,6 +14,7 @@ restart rewrites the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,11 +62,14 @@ def _batch_dedup(path: str, horizon_seconds: float):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written; any fault but a missing or empty folder is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def dedup_messages(stream: DataFrame, path: str, checkpoint: str,
