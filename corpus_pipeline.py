@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document of smallest id in each group whose three-word runs overlap by nine tenths."""
-    found = similarity_join.jaccard_join(docs, n=3, num=90, den=100)
+    """Keep the document of smallest id in each group whose five-word runs overlap by four fifths."""
+    found = similarity_join.jaccard_join(docs, n=5, num=80, den=100)
     copies = found.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

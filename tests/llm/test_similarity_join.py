@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from thermolake.llm import similarity_join
@@ -49,14 +50,27 @@ def corpus(seed):
     return [(i * 3 + 1, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("block", [500_000, 1_500])
-def test_same_components_as_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, n, num", [(500_000, 3, 90), (1_500, 5, 80)])
+def test_same_components_as_all_pairs(spark, monkeypatch, block, n, num):
     monkeypatch.setattr(similarity_join, "BLOCK", block)
     monkeypatch.setattr(similarity_join, "LEADERS", 2)
     rows = corpus(block)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {tuple(r) for r in similarity_join.jaccard_join(docs).collect()}
-    assert got == brute_force(rows)
+    got = {tuple(r) for r in similarity_join.jaccard_join(docs, n, num).collect()}
+    assert got == brute_force(rows, n, num)
+
+
+def test_linked_sets_always_share_a_routing_key():
+    rng = np.random.default_rng(5)
+    for num in (80, 90):
+        for size in (1, 5, 9, 20, 100, 700):
+            for _ in range(40):
+                shared = rng.integers(0, 2**64, size, dtype=np.uint64)
+                most = size * (100 - num) // num  # extra members that keep the pair linked
+                mine = int(rng.integers(0, most + 1))
+                extra = rng.integers(0, 2**64, most, dtype=np.uint64)
+                a, b = (np.unique(np.concatenate([shared, x])) for x in (extra[:mine], extra[mine:]))
+                assert np.intersect1d(*(similarity_join.routing_keys(x, num, 100) for x in (a, b))).size
 
 
 def test_empty_table_repeated_rows_and_missing_ids(spark):

@@ -3,11 +3,13 @@
 Documents link when their sets of distinct word n-grams overlap by at least
 ``num / den`` of their union.  The join runs in three steps.
 
-1.  *Routing.*  The hash space is cut into one range more than two linked
-    sets of a size class can differ in, so at least one range has the same
-    content in both.  The hash of each range's content is a routing key.  A
-    range holds eight n-grams or so, hence documents that only share a passage
-    don't meet, whatever the size of the corpus.
+1.  *Routing.*  The hash space is cut into more ranges than two linked sets of
+    a size class can differ in.  With d differences and d + 1 + s ranges, at
+    least s + 1 ranges have the same content in both sets.  Each set leaves out
+    its s emptiest ranges; the fullest of the common ones is then kept by both,
+    as it has s others behind it.  The hash of each kept range's content is a
+    routing key.  So no key stands for an empty range, or for one stray n-gram
+    that many documents share.
 2.  *Clusters.*  Sets that share a key are tied to the smallest one; the
     components of those ties bound where links can be.
 3.  *Search.*  In each cluster, a set looks up its n-grams in inverted lists.
@@ -29,13 +31,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.llm.graph import components, stored
 from thermolake.llm.words import SPACES, U64, column, groups, mix, ngrams, word_chunks
 from thermolake.session import run_dir
 
+#: One range is left out for so many that are kept.
+SPARE = 2
 #: N-grams in a block of a large cluster: about 4 MB.
 BLOCK = 500_000
 #: Sets of a large cluster that every one of its blocks is compared with.
@@ -78,12 +82,15 @@ def routing_keys(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
     n = len(shingles)
     out = []
     for most in {_size_class(n), _size_class(n * den // num)} if n else ():
-        ranges = 2 * most * (den - num) // (den + num) + 1
+        need = 2 * most * (den - num) // (den + num) + 1
+        ranges = need + need // SPARE
         at = ((shingles >> U64(32)) * U64(ranges)) >> U64(32)
         total = np.zeros(n + 1, dtype=U64)
         np.cumsum(mix(shingles), out=total[1:])
-        cut = total[np.searchsorted(at, np.arange(ranges + 1, dtype=U64))]
-        out.append(mix((cut[1:] - cut[:-1]) ^ mix(np.arange(ranges, dtype=U64) + U64(most << 32))))
+        ends = np.searchsorted(at, np.arange(ranges + 1, dtype=U64))
+        fullest = np.sort(np.argsort(ends[:-1] - ends[1:], kind="stable")[:need])
+        content = total[ends[fullest + 1]] - total[ends[fullest]]
+        out.append(mix(content ^ mix(fullest.astype(U64) + U64(most << 32))))
     return np.concatenate(out).astype(np.int64) if out else np.zeros(0, dtype=np.int64)
 
 
@@ -126,8 +133,11 @@ class Lists:
         self.grams, self.starts = np.unique(grams[order], return_index=True)
         self.starts = np.append(self.starts, len(grams))
 
-    def search(self, shingles: np.ndarray, known) -> Iterator[int]:
-        """Sets linked to ``shingles``; those that ``known`` accepts are passed over."""
+    def search(self, shingles: np.ndarray, group: np.ndarray, own: int) -> Iterator[int]:
+        """Sets linked to ``shingles``, passing over those whose ``group`` is ``own``.
+
+        The caller may move sets to ``own`` between results.
+        """
         at = np.searchsorted(self.grams, shingles)
         at[at == len(self.grams)] = 0
         at = at[self.grams[at] == shingles] if len(self.grams) else at[:0]
@@ -138,10 +148,17 @@ class Lists:
         at = at[np.argsort(sizes, kind="stable")]
         skipped = min(need - 1, int(need / (0.01 * np.log2(1 + sizes.max()) + 1)))
         short, long = at[:len(at) - skipped], np.sort(self.grams[at[len(at) - skipped:]])
-        merged = heapq.merge(*(self.owners[self.starts[k]:self.starts[k + 1]].tolist() for k in short))
+        lists = [self.owners[self.starts[k]:self.starts[k + 1]] for k in short]
+        # A set with enough hits can't miss all of the shortest lists.
+        possible = np.zeros(len(self.sets), dtype=bool)
+        possible[np.concatenate(lists[:len(lists) - (need - skipped) + 1])] = True
+        possible &= group != own
+        if not possible.any():
+            return
+        merged = heapq.merge(*(owners[possible[owners]].tolist() for owners in lists))
         for other, hits in groupby(merged):
             found = sum(1 for _ in hits)
-            if found < need - skipped or known(other):
+            if found < need - skipped or group[other] == own:
                 continue
             theirs = self.sets[other]
             probe = np.searchsorted(theirs, long)
@@ -157,21 +174,14 @@ def _searcher(num: int, den: int):
             ids = unit["set_id"].to_numpy()
             sets = [np.frombuffer(x, dtype=U64) for x in unit["shingles"].to_pylist()]
             asks = np.flatnonzero(unit["asks"].to_numpy())
-            lists, root = Lists(sets, num, den), list(range(len(ids)))
-
-            def top(i: int) -> int:
-                while root[i] != i:
-                    root[i] = root[root[i]]
-                    i = root[i]
-                return i
-
+            # A group is named by one of its members.
+            lists, group = Lists(sets, num, den), np.arange(len(ids))
             for i in asks.tolist():
-                for other in lists.search(sets[i], lambda k, i=i: top(k) == top(i)):
-                    root[top(other)] = top(i)
-            tops = [top(i) for i in range(len(ids))]
-            linked = np.array([i != t for i, t in enumerate(tops)], dtype=bool)
+                for other in lists.search(sets[i], group, group[i]):
+                    group[group == group[other]] = group[i]
+            linked = group != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[linked]), pa.array(ids[np.array(tops)[linked]])], names=["a", "b"])
+                [pa.array(ids[linked]), pa.array(ids[group[linked]])], names=["a", "b"])
     return search
 
 
@@ -181,9 +191,14 @@ def _search(units: DataFrame, num: int, den: int) -> DataFrame:
             .mapInArrow(_searcher(num, den), "a long, b long"))
 
 
+def _blocks() -> Column:
+    """Blocks needed for the sets of a group."""
+    return F.ceil(F.sum("n") / BLOCK)
+
+
 def _links(sets: DataFrame, folder: str, num: int, den: int) -> DataFrame:
     """Links within clusters, given their sets (set_id, cluster, n, shingles)."""
-    weight = sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    weight = sets.groupBy("cluster").agg(_blocks().alias("blocks"))
     sets = sets.join(weight, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     small = sets.where("blocks = 1").select(F.xxhash64("cluster").alias("unit"), "set_id", "shingles", F.lit(True).alias("asks"))
     links = stored(_search(small, num, den), f"{folder}/links")
@@ -213,8 +228,10 @@ def _links(sets: DataFrame, folder: str, num: int, den: int) -> DataFrame:
     largest = (named.groupBy("cluster", "root").count().groupBy("cluster")
                .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
     rest = named.join(largest, "cluster").where("root <> main").select("set_id")
-    asked = large.join(rest, "set_id").withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(2)), "blocks"))
-    parts = asked.select("cluster", "block", "part").drop("block").distinct()
+    asked = large.join(rest, "set_id")
+    asked = (asked.join(asked.groupBy("cluster").agg(_blocks().alias("parts")), "cluster")
+             .withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(2)), "parts")).drop("parts"))
+    parts = asked.select("cluster", "part").distinct()
     index = large.join(parts, "cluster").withColumn("asks", F.lit(False))
     pair = F.xxhash64("cluster", "block", "part").alias("unit")
     return links.union(stored(_search(index.unionByName(beside(asked, True)).select("*", pair), num, den), f"{folder}/rest"))
