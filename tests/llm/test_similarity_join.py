@@ -60,7 +60,7 @@ def test_same_components_as_all_pairs(spark, monkeypatch, block, n, num):
     assert got == brute_force(rows, n, num)
 
 
-def test_linked_sets_always_share_a_routing_key():
+def test_linked_sets_share_more_routing_keys_than_they_can_spare():
     rng = np.random.default_rng(5)
     for num in (80, 90):
         for size in (1, 5, 9, 20, 100, 700):
@@ -70,7 +70,8 @@ def test_linked_sets_always_share_a_routing_key():
                 mine = int(rng.integers(0, most + 1))
                 extra = rng.integers(0, 2**64, most, dtype=np.uint64)
                 a, b = (np.unique(np.concatenate([shared, x])) for x in (extra[:mine], extra[mine:]))
-                assert np.intersect1d(*(similarity_join.routing_keys(x, num, 100) for x in (a, b))).size
+                mine, theirs = (similarity_join.routing_keys(x, num, 100) for x in (a, b))
+                assert any(np.intersect1d(x, y).size > max(i, j) for i, x in mine for j, y in theirs)
 
 
 def test_empty_table_repeated_rows_and_missing_ids(spark):

@@ -4,18 +4,19 @@ Documents link when their sets of distinct word n-grams overlap by at least
 ``num / den`` of their union.  The join runs in three steps.
 
 1.  *Routing.*  The hash space is cut into more ranges than two linked sets of
-    a size class can differ in.  With d differences and d + 1 + s ranges, at
-    least s + 1 ranges have the same content in both sets.  Each set leaves out
-    its s emptiest ranges; the fullest of the common ones is then kept by both,
-    as it has s others behind it.  The hash of each kept range's content is a
-    routing key.  So no key stands for an empty range, or for one stray n-gram
-    that many documents share.
+    a size class can differ in, and the hash of each range's content is a
+    routing key.  With d differences and d + 1 + s ranges, two linked sets have
+    at least s + 1 keys in common.  So each set may leave out its s most frequent
+    keys, counted over all documents, and still share one with every set that it
+    links to.  What goes are empty ranges and passages that many documents share;
+    a set with no more than s keys known elsewhere has no links at all.
 2.  *Clusters.*  Sets that share a key are tied to the smallest one; the
     components of those ties bound where links can be.
 3.  *Search.*  In each cluster, a set looks up its n-grams in inverted lists.
     Sets on at least T lists are its links, T being the overlap that the
     threshold demands.  As in DivideSkip, the shortest lists are heap-merged,
     and the longest are only probed by binary search for what the merge left.
+    Lists that most near copies of a text share are probed for all at once.
 
 Equal sets act as one, so groups of exact copies cost nothing.  A large cluster
 is dealt into blocks.  Every block is searched together with the same few
@@ -38,14 +39,16 @@ from thermolake.llm.graph import components, stored
 from thermolake.llm.words import SPACES, U64, column, groups, mix, ngrams, word_chunks
 from thermolake.session import run_dir
 
-#: One range is left out for so many that are kept.
-SPARE = 2
+#: One range can be left out for so many that are kept.
+SPARE = 4
 #: N-grams in a block of a large cluster: about 4 MB.
 BLOCK = 500_000
 #: Sets of a large cluster that every one of its blocks is compared with.
 LEADERS = 32
+#: A list is dense if it holds more than one in so many sets.
+DENSE = 8
 
-_PROFILE = "doc_id long, n_shingles long, set_id long, keys array<long>"
+_PROFILE = "doc_id long, n_shingles long, set_id long, classes array<struct<spare: int, keys: array<long>>>"
 
 
 def shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -77,39 +80,66 @@ def _size_class(n: int) -> int:
     return most
 
 
-def routing_keys(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of which two linked sets have at least one in common."""
+def routing_keys(shingles: np.ndarray, num: int, den: int) -> list[tuple[int, np.ndarray]]:
+    """(spare, keys) for each size class in which the set can have links.
+
+    In one of these classes, two linked sets have more keys in common than either can spare.
+    """
     n = len(shingles)
     out = []
-    for most in {_size_class(n), _size_class(n * den // num)} if n else ():
+    for most in sorted({_size_class(n), _size_class(n * den // num)}) if n else ():
         need = 2 * most * (den - num) // (den + num) + 1
-        ranges = need + need // SPARE
+        spare = need // SPARE
+        ranges = need + spare
         at = ((shingles >> U64(32)) * U64(ranges)) >> U64(32)
         total = np.zeros(n + 1, dtype=U64)
         np.cumsum(mix(shingles), out=total[1:])
         ends = np.searchsorted(at, np.arange(ranges + 1, dtype=U64))
-        fullest = np.sort(np.argsort(ends[:-1] - ends[1:], kind="stable")[:need])
-        content = total[ends[fullest + 1]] - total[ends[fullest]]
-        out.append(mix(content ^ mix(fullest.astype(U64) + U64(most << 32))))
-    return np.concatenate(out).astype(np.int64) if out else np.zeros(0, dtype=np.int64)
+        sizes = np.diff(ends)
+        empty = min(spare, int(np.count_nonzero(sizes == 0)))  # these are left out first
+        kept = np.sort(np.argsort(-sizes, kind="stable")[:ranges - empty])
+        content = total[ends[kept + 1]] - total[ends[kept]]
+        out.append((spare - empty, mix(content ^ mix(kept.astype(U64) + U64(most << 32))).astype(np.int64)))
+    return out
+
+
+def _lists(values: list, items: pa.Array) -> pa.ListArray:
+    """Cut ``items`` into lists as long as those of ``values``."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)], dtype=np.int32)), items)
 
 
 def _profiler(n: int, num: int, den: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids, classes = [], [], []
             for _, shingles in shingle_sets(batch, n):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles))
-                keys.append(routing_keys(shingles, num, den))
-            ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+                classes.append(routing_keys(shingles, num, den))
+            spare = pa.array([x for own in classes for x, _ in own], pa.int32())
+            keys = [x for own in classes for _, x in own]
+            keys = _lists(keys, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists],
-                names=["doc_id", "n_shingles", "set_id", "keys"])
+                [column(batch, "doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 _lists(classes, pa.StructArray.from_arrays([spare, keys], ["spare", "keys"]))],
+                names=["doc_id", "n_shingles", "set_id", "classes"])
     return profile
 
 
+def _rare_keys(profile: DataFrame) -> DataFrame:
+    """(set_id, key): the keys of each set that others have too, without the most frequent it can spare."""
+    # A set has one or two classes; the sign of ``room`` tells them apart.
+    keys = (profile.select("set_id", F.posexplode("classes").alias("class", "own"))
+            .select("set_id", F.when(F.col("class") == 0, F.col("own.spare")).otherwise(-1 - F.col("own.spare")).alias("room"),
+                    F.explode("own.keys").alias("key")))
+    known = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    shared = (keys.join(known, "key").groupBy("set_id", "room")
+              .agg(F.sort_array(F.collect_set(F.struct("rows", "key"))).alias("shared")))
+    spare = F.when(F.col("room") < 0, -1 - F.col("room")).otherwise(F.col("room"))
+    rare = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - spare))
+    return shared.select("set_id", F.explode(rare).alias("of")).select("set_id", "of.key")
+
+
 def _fetcher(n: int):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,49 +153,70 @@ def _fetcher(n: int):
 
 
 class Lists:
-    """Inverted lists over some sets, for T-occurrence queries."""
+    """Inverted lists over some sets, for T-occurrence queries.
+
+    Lists that hold a large share of the sets are kept as rows of bytes, one a
+    set, so that many sets can be probed at once.  They take at most ``DENSE``
+    bytes for each n-gram of the sets.
+    """
 
     def __init__(self, sets: list[np.ndarray], num: int, den: int):
         self.sets, self.num, self.den = sets, num, den
+        self.sizes = np.array([len(s) for s in sets], dtype=np.int64)
         grams = np.concatenate([np.zeros(0, dtype=U64), *sets])
         order = np.argsort(grams, kind="stable")
-        self.owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+        self.owners = np.repeat(np.arange(len(sets)), self.sizes)[order]
         self.grams, self.starts = np.unique(grams[order], return_index=True)
         self.starts = np.append(self.starts, len(grams))
-
-    def search(self, shingles: np.ndarray, group: np.ndarray, own: int) -> Iterator[int]:
-        """Sets linked to ``shingles``, passing over those whose ``group`` is ``own``.
-
-        The caller may move sets to ``own`` between results.
-        """
+        lengths = np.diff(self.starts)
+        dense = np.flatnonzero(lengths * DENSE > len(sets))
+        self.row = np.full(len(self.grams), -1)
+        self.row[dense] = np.arange(len(dense))
+        self.held = np.zeros((len(dense), len(sets)), dtype=np.uint8)
+        of = np.repeat(self.row, lengths)
+        self.held[of[of >= 0], self.owners[of >= 0]] = 1
+
+    def _held(self, rows: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        """On how many of some dense lists each of some sets is."""
+        # A column sum of bytes can't overflow within 255 rows.
+        part = self.held[rows] if len(sets) == len(self.sets) else self.held[np.ix_(rows, sets)]
+        total = np.zeros(len(sets), dtype=np.int64)
+        for i in range(0, len(rows), 255):
+            total += np.add.reduce(part[i:i + 255], axis=0, dtype=np.uint8)
+        return total
+
+    def search(self, shingles: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        """Sets linked to ``shingles``, but for those that ``skip`` marks."""
+        none = np.zeros(0, dtype=np.int64)
         at = np.searchsorted(self.grams, shingles)
         at[at == len(self.grams)] = 0
         at = at[self.grams[at] == shingles] if len(self.grams) else at[:0]
         need = -(-self.num * len(shingles) // self.den)  # the smallest overlap with a set of any size
-        if not need or len(at) < need:
-            return
-        sizes = self.starts[at + 1] - self.starts[at]
-        at = at[np.argsort(sizes, kind="stable")]
-        skipped = min(need - 1, int(need / (0.01 * np.log2(1 + sizes.max()) + 1)))
+        if not need or len(at) < need or skip.all():
+            return none
+        dense, at = self.row[at[self.row[at] >= 0]], at[self.row[at] < 0]
+        need -= len(dense)  # hits that the other lists must give
+        lengths = self.starts[at + 1] - self.starts[at]
+        at = at[np.argsort(lengths, kind="stable")]
+        skipped = max(0, min(need - 1, int(need / (0.01 * np.log2(1 + lengths.max(initial=1)) + 1))))
         short, long = at[:len(at) - skipped], np.sort(self.grams[at[len(at) - skipped:]])
         lists = [self.owners[self.starts[k]:self.starts[k + 1]] for k in short]
-        # A set with enough hits can't miss all of the shortest lists.
-        possible = np.zeros(len(self.sets), dtype=bool)
-        possible[np.concatenate(lists[:len(lists) - (need - skipped) + 1])] = True
-        possible &= group != own
-        if not possible.any():
-            return
-        merged = heapq.merge(*(owners[possible[owners]].tolist() for owners in lists))
-        for other, hits in groupby(merged):
-            found = sum(1 for _ in hits)
-            if found < need - skipped or group[other] == own:
-                continue
-            theirs = self.sets[other]
-            probe = np.searchsorted(theirs, long)
-            probe[probe == len(theirs)] = 0
-            found += int(np.count_nonzero(theirs[probe] == long))
-            if self.den * found >= self.num * (len(theirs) + len(shingles) - found):
-                yield other
+        merged = heapq.merge(*(owners[~skip[owners]].tolist() for owners in lists))
+        hits = [(other, count) for other, same in groupby(merged) if (count := sum(1 for _ in same)) >= need - skipped]
+        others, found = (np.array(hits, dtype=np.int64).reshape(-1, 2)).T
+        if need <= 0:  # the dense lists alone can be enough
+            total = np.zeros(len(self.sets), dtype=np.int64)
+            total[others] = found
+            others = np.flatnonzero(~skip)
+            found = total[others]
+        found = found + self._held(dense, others)
+        if len(long):
+            for i, other in enumerate(others.tolist()):
+                theirs = self.sets[other]
+                probe = np.searchsorted(theirs, long)
+                probe[probe == len(theirs)] = 0
+                found[i] += np.count_nonzero(theirs[probe] == long)
+        return others[self.den * found >= self.num * (self.sizes[others] + len(shingles) - found)]
 
 
 def _searcher(num: int, den: int):
@@ -177,8 +228,9 @@ def _searcher(num: int, den: int):
             # A group is named by one of its members.
             lists, group = Lists(sets, num, den), np.arange(len(ids))
             for i in asks.tolist():
-                for other in lists.search(sets[i], group, group[i]):
-                    group[group == group[other]] = group[i]
+                for other in lists.search(sets[i], group == group[i]).tolist():
+                    if group[other] != group[i]:
+                        group[group == group[other]] = group[i]
             linked = group != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[linked]), pa.array(ids[group[linked]])], names=["a", "b"])
@@ -251,7 +303,7 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
     docs = docs.select("doc_id", "text")
     profile = stored(docs.mapInArrow(_profiler(n, num, den), _PROFILE), f"{folder}/profile")
 
-    keys = profile.select("set_id", F.explode("keys").alias("key"))
+    keys = stored(_rare_keys(profile), f"{folder}/keys")
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
     ties = keys.join(hubs, "key").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     clusters = stored(components(ties, f"{folder}/ties"), f"{folder}/clusters")
