@@ -68,3 +68,13 @@ def test_learning_accepts_what_shares_a_sure_pattern(spark):
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert not luhn("4000000000000001") and not found[50]["base"]
     assert [tuple(x) for x in found[50]["learned"]] == [(19, 35)]
+
+
+def test_fields_on_a_line_of_their_own_are_learned(spark):
+    # Card and account numbers are made up for the test: the cards pass the check digit, the last numbers don't.
+    cards = [n for n in map(str, range(4000000000000000, 4000000000000200)) if luhn(n)][:12]
+    rows = [(i, f"Order\n  Account: {n}\nThanks" if i % 2 else f"Account: {n}") for i, n in enumerate(cards)]
+    rows += [(50, "Account: 4000000000000001"), (51, "Dear all,\r\nAccount: 4000000000000002\nBye"), (52, "my Account: 4000000000000003")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    texts = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert texts[50] == "Account: [private]" and texts[51] == "Dear all,\r\nAccount: [private]\nBye" and texts[52] == rows[-1][1]

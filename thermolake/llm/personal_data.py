@@ -6,7 +6,8 @@ account names, ...) are found by bootstrapping:
 
 1.  Tokens that hold a digit or ``@`` are instances, and those that overlap an
     entity of fixed format are the seeds.
-2.  The two words before an instance, with its shape, form its pattern.  A
+2.  The two words before an instance, with its shape, form its pattern; where a
+    line holds only one word before it, the start of the line is the other.  A
     pattern is as sure as the share of its distinct instances that are known.
 3.  An instance is accepted when a pattern with enough known instances is sure
     enough.  It then counts as known, and the next round scores patterns anew.
@@ -101,11 +102,17 @@ def fixed_spans(text: Column) -> Column:
 
 
 def _instances(text: Column) -> Column:
-    """Tokens with a digit or @: where they stand, the two words before them, and their shape."""
+    """Tokens with a digit or @: where they stand, the words before them, and their shape.
+
+    Two words on the same line count, or a line break (also for the start of the text) and one word.
+    """
     def context(m: Column) -> Column:
         # Only what stands right before a token matters; 200 characters hold two words of any use.
         before = F.substring(text, F.greatest(m["start"] - 199, F.lit(1)), F.least(m["start"], F.lit(200)))
-        left = F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]{1,60}[\x20\x09]+[^\x20\x09-\x0D]{1,60})[\x20\x09]+$", 1))
+        before = F.concat(F.when(m["start"] < 200, "\n").otherwise(""), before)
+        left = F.lower(F.regexp_extract(
+            before, r"((?:[^\x20\x09-\x0D]{1,60}[\x20\x09]+|[\x0A-\x0D][\x20\x09]*)[^\x20\x09-\x0D]{1,60})[\x20\x09]+$", 1))
+        left = F.regexp_replace(left, r"^[\x0A-\x0D][\x20\x09]*", "\n")
         core = F.regexp_replace(m["text"], r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
         shape = F.regexp_replace(F.regexp_replace(core, r"\p{L}+", "a"), r"\p{N}+", "0")
         from_ = m["start"] + F.length(F.regexp_extract(m["text"], r"^[^\p{L}\p{N}]*", 0))
