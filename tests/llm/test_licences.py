@@ -18,3 +18,17 @@ def test_notices_are_found_with_their_place(spark):
     assert rows[0][1].encode()[one["start"]:one["end"]] == b"Licensed under the Apache License, Version 2.0" and one["coverage"] == 1
     assert all(0.8 <= r["coverage"] <= 1 for r in found)
     assert licences.find_licences(docs.limit(0)).count() == 0
+
+
+def test_headers_full_texts_and_changed_words(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    expected = {1: (header.format("", "3"), "GPL-3.0"), 2: (header.format("", "2"), "GPL-2.0"), 3: (header.format("Lesser ", "3"), "LGPL-3.0"),
+                4: (header.format("Lesser ", "2.1"), "LGPL-2.1"), 5: ("Released under an MIT License", "MIT"),
+                6: ("Released under the Foo License", None), 7: ("Released with the MIT License", "MIT")}
+    full = {name: own[-1] for name, own in licences.NOTICES.items() if len(own[-1]) > 1000}
+    assert {"GPL-3.0", "GPL-2.0", "LGPL-3.0", "Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} <= set(full)
+    expected |= {100 + i: (f"Copyright 2020\n{text}", name) for i, (name, text) in enumerate(full.items())}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in expected.items()], "doc_id int, text string")
+    found = licences.find_licences(docs).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == sorted((i, name) for i, (_, name) in expected.items() if name)

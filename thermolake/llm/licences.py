@@ -1,22 +1,23 @@
-"""Licence notices in documents, by winnowed fingerprints and banded alignment.
+"""Licence notices and texts in documents, by fingerprints and banded alignment.
 
-Each notice is cut into overlapping word triples, of whose hashes winnowing keeps
-the smallest in every short window.  An inverted index of these fingerprints
-picks candidate places in a document; aligning the notice with the words there,
-within a band around the diagonal, tells how much of it is present.
+Each notice is cut into overlapping word triples (pairs, if a changed word could
+spoil all triples).  An inverted index of these fingerprints picks candidate
+places in a document.  Where enough words agree near the diagonal, aligning the
+notice with the words there, within a band, tells how much of it is present.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from thermolake.llm.words import ASCII_PUNCTUATION, U64, column, ngrams, word_chunks
+from thermolake.llm.words import ASCII_PUNCTUATION, U64, Words, column, ngrams, word_chunks
 
-#: Common notices by SPDX identifier.
+#: Common notices, file headers and full texts by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
@@ -24,24 +25,44 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
                      "Licensed under the BSD 3-Clause License"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
+                "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+                "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1",
+                 "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                 "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
 }
-GRAM, WINDOW, BAND = 3, 3, 4
+for _text in sorted(files("thermolake.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+    NOTICES.setdefault(_text.name.removesuffix(".txt"), []).append(_text.read_text("utf-8"))
+GRAM, BAND = 3, 4
+#: Words that tell short notices apart: without its own, a notice is another licence's.
+TELLING = {b"apache", b"mit", b"bsd", b"gnu", b"lesser", b"affero", b"mozilla", b"cc", b"creative", b"attribution", b"nc", b"sa", b"0", b"1", b"2", b"3", b"4"}
+#: Words of the longest notice that counts as short.
+SHORT = 50
 
 
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> dict[int, int]:
-    """Fingerprints: position by hash, of the smallest hash in each window."""
-    kept = {}
-    for i in range(max(1, len(hashes) - window + 1)) if len(hashes) else ():
-        at = i + int(np.argmin(hashes[i:i + window]))
-        kept.setdefault(int(hashes[at]), at)
-    return kept
+def gram_size(words: int, coverage: float) -> int:
+    """Words in a row, up to GRAM, that stay whatever words of a notice are changed."""
+    changed = int(words * (1 - coverage) + 1e-9)
+    return max(1, min(GRAM, -(-(words - changed) // (changed + 1))))
+
+
+def most_matches(notice: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> int:
+    """Words of the notice that stand somewhere within the band; an alignment has no more."""
+    near = np.zeros(len(notice), dtype=bool)
+    for by in range(shift - band, shift + band + 1):
+        low, high = max(0, -by), min(len(notice), len(words) - by)
+        if low < high:
+            near[low:high] |= notice[low:high] == words[low + by:high + by]
+    return int(np.count_nonzero(near))
 
 
 def align(notice: list[bytes], words: list[bytes], shift: int, band: int = BAND) -> tuple[int, int, int]:
@@ -67,20 +88,40 @@ def align(notice: list[bytes], words: list[bytes], shift: int, band: int = BAND)
 class Index:
     """Fingerprints of notices."""
 
-    def __init__(self, notices: dict[str, list[str]]):
-        self.notices: list[tuple[str, list[bytes]]] = []
-        self.places: dict[int, list[tuple[int, int]]] = {}
+    def __init__(self, notices: dict[str, list[str]], coverage: float):
+        #: Name, words, word hashes and telling words of each notice.
+        self.notices: list[tuple[str, list[bytes], np.ndarray, set[bytes]]] = []
+        #: By words in a fingerprint: notices and places by hash.
+        self.places: dict[int, dict[int, list[tuple[int, int]]]] = {}
         texts = pa.array([t for own in notices.values() for t in own], pa.large_string())
         names = [name for name, own in notices.items() for _ in own]
         for row, words, rows in word_chunks(texts, ASCII_PUNCTUATION):
             for i in range(rows):
                 low, high = int(words.first[i]), int(words.first[i + 1])
-                own = words.hash[low:high]
-                for h, at in winnow(ngrams(own, GRAM)).items():
-                    self.places.setdefault(h, []).append((len(self.notices), at))
-                self.notices.append((names[row + i], [words.text(k) for k in range(low, high)]))
-        self.filter = np.zeros(1 << 20, dtype=bool)
-        self.filter[np.array(list(self.places), dtype=U64) & U64((1 << 20) - 1)] = True
+                own, text = words.hash[low:high], [words.text(k) for k in range(low, high)]
+                size = gram_size(len(own), coverage)
+                places = self.places.setdefault(size, {})
+                for at, h in enumerate(ngrams(own, size).tolist()):
+                    places.setdefault(h, []).append((len(self.notices), at))
+                self.notices.append((names[row + i], text, own, TELLING.intersection(text) if len(text) <= SHORT else set()))
+        self.filters = {size: np.zeros(1 << 20, dtype=bool) for size in self.places}
+        for size, places in self.places.items():
+            self.filters[size][np.array(list(places), dtype=U64) & U64((1 << 20) - 1)] = True
+
+    def candidates(self, words: Words, coverage: float) -> dict[int, set[tuple[int, int]]]:
+        """By text: notices and the word where each would start, if it has room there."""
+        out: dict[int, set[tuple[int, int]]] = {}
+        for size, places in self.places.items():
+            grams = ngrams(words.hash, size)
+            for at in np.flatnonzero(self.filters[size][grams & U64((1 << 20) - 1)]).tolist():
+                if own := places.get(int(grams[at])):
+                    row = int(words.row[at])
+                    first, last = int(words.first[row]), int(words.first[row + 1])
+                    for notice, offset in own:
+                        start, length = at - offset, len(self.notices[notice][1])
+                        if min(last, start + length + BAND) - max(first, start - BAND) >= coverage * length:
+                            out.setdefault(row, set()).add((notice, start))
+        return out
 
 
 def find_licences(docs: DataFrame, coverage: float = 0.8, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
@@ -89,29 +130,28 @@ def find_licences(docs: DataFrame, coverage: float = 0.8, notices: dict[str, lis
     Columns: ``doc_id``, ``licence``, ``coverage`` (share of the notice's words that
     are there, in order), and ``start`` and ``end`` in UTF-8 bytes of the text.  Of
     notices found at overlapping places, the one with most matching words stays.
+    A short notice needs the words that name its licence.
     Documents without notices, null and empty texts give no row; repeated rows
     give their rows again.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Index(notices)
+        index = Index(notices, coverage)
         for batch in batches:
             rows, out = [], []
             for row, words, _ in word_chunks(column(batch, "text"), ASCII_PUNCTUATION):
-                grams = ngrams(words.hash, GRAM)
-                tried: dict[int, set] = {}
-                for at in np.flatnonzero(index.filter[grams & U64((1 << 20) - 1)]).tolist():
-                    for notice, offset in index.places.get(int(grams[at]), ()):
-                        tried.setdefault(int(words.row[at]), set()).add((notice, at - offset))
-                for own, places in tried.items():
+                for own, places in index.candidates(words, coverage).items():
                     found = []
                     for notice, at in places:
-                        name, text = index.notices[notice]
+                        name, text, hashes, telling = index.notices[notice]
                         low = max(int(words.first[own]), at - BAND)
                         high = min(int(words.first[own + 1]), at + len(text) + BAND)
-                        n, start, end = align(text, [words.text(k) for k in range(low, high)], at - low)
-                        if n >= coverage * len(text):
+                        if most_matches(hashes, words.hash[low:high], at - low) < coverage * len(text):
+                            continue
+                        there = [words.text(k) for k in range(low, high)]
+                        n, start, end = align(text, there, at - low)
+                        if n >= coverage * len(text) and telling.issubset(there[start:end]):
                             found.append((n, n / len(text), low + start, low + end, name))
                     taken: list[tuple[int, int]] = []
                     for n, share, start, end, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
