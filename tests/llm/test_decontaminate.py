@@ -63,3 +63,14 @@ def test_removal_keeps_columns_and_clean_rows(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, rows[1:]), key=str)
     assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == 4
     assert decontaminate.remove_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("block", [16_000_000, 30])
+def test_each_row_comes_back_whatever_its_id(spark, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
+    items = [("p", "one two three four five six"), ("q", "red green blue black white grey")]
+    rows = [(1, items[0][1]), (1, items[0][1]), (None, items[0][1]), (None, "x " + items[1][1]), (None, None), (2, f"{items[0][1]} {items[1][1]}")]
+    found = decontaminate.benchmark_hits(spark.createDataFrame(rows, "doc_id int, text string"),
+                                         spark.createDataFrame(items, "item_id string, text string"), n=5).collect()
+    assert sorted(((r["doc_id"], r["n_words"], r["items"]) for r in found), key=str) == sorted(
+        [(1, 6, ["p"]), (1, 6, ["p"]), (None, 6, ["p"]), (None, 7, ["q"]), (None, 0, []), (2, 12, ["p", "q"])], key=str)

@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.llm.graph import stored
 from thermolake.llm.words import ASCII_PUNCTUATION, U64, Words, column, ngrams, word_chunks
+from thermolake.session import run_dir
 
 #: Bytes of benchmark text in one broadcast.
 BLOCK_BYTES = 16_000_000
@@ -102,14 +104,13 @@ def _scanner(shared):
     return run
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
-    """Benchmark items in blocks of about BLOCK_BYTES; at least one, which may be empty."""
+def _blocks(benchmark: DataFrame) -> tuple[int, Iterator[list[tuple[str, str]]]]:
+    """Number of blocks of about BLOCK_BYTES, and the benchmark items in each; at least one, which may be empty."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     number = 1 + total // BLOCK_BYTES
-    for i in range(number):
-        part = items if number == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == i)
-        yield [tuple(r) for r in part.collect()]
+    part = lambda i: items if number == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(number)) == i)
+    return number, ([tuple(r) for r in part(i).collect()] for i in range(number))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
@@ -119,14 +120,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFr
     windows cover, with the same ranges in UTF-8 bytes of the text; and ``items``, the sorted ids (as strings) of the items found.  Letters and
     digits form words, with A-Z as a-z.  An item of fewer than ``n`` words is
     one window.  Null texts have no words; an item without id counts for
-    hits, but isn't named.  Repeated rows stay as they are, with one benchmark
-    block; with several they need distinct doc_ids.
+    hits, but isn't named.  Repeated rows and rows without doc_id stay as they are.
     """
     docs = docs.select("doc_id", "text")
+    number, blocks = _blocks(benchmark)
+    if number > 1:
+        # The hits of several blocks meet by row, not by doc_id.  Stored, each row keeps its number.
+        docs = stored(docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text"),
+                      f"{run_dir(docs.sparkSession, 'decontamination')}/documents")
     schema, context, found = _SCHEMA.format(docs.schema["doc_id"].dataType.simpleString()), docs.sparkSession.sparkContext, []
-    for items in _blocks(benchmark):
+    for items in blocks:
         found.append(docs.mapInArrow(_scanner(context.broadcast(Windows(items, n))), schema))
-    if len(found) == 1:
+    if number == 1:
         return found[0]
     every = found[0]
     for more in found[1:]:
@@ -144,7 +149,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFr
 
     return every.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.aggregate(ranges, F.slice(ranges, 1, 0), add).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
