@@ -1,10 +1,49 @@
-"""Connected components of an edge table, as rounds of joins."""
+"""Intermediate tables in the shared folder, and connected components as rounds of joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from thermolake.session import run_dir
+
+
+class Workspace:
+    """A fresh shared folder for the intermediate tables of one run.
+
+    A stored table ends the lineage of what led to it.  Once its last reader
+    has finished it can be dropped; only tables stored here ever are.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self._made = spark, run_dir(spark, job), set()
+
+    def path(self, name: str) -> str:
+        """The path of a table that the caller will write here itself."""
+        self._made.add(name)
+        return f"{self.folder}/{name}"
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        return stored(df, self.path(name))
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._made:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self._made.remove(name)
+
+
+def weighted_join(rows: DataFrame, table: DataFrame, on: list[str], heavy: Column) -> DataFrame:
+    """``rows`` with the columns of ``table``, whose keys are unique; rows without a match go.
+
+    ``heavy`` marks the keys that many rows may have.  These are broadcast, so the
+    caller must see to it that they are few; the others are joined in a shuffle,
+    where no key gathers many rows in one task.
+    """
+    often, seldom = F.broadcast(table.where(heavy)), table.where(~heavy)
+    return rows.join(often, on).unionByName(rows.join(often.select(*on), on, "left_anti").join(seldom, on))
+
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which ends its lineage."""

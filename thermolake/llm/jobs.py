@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.llm import (byte_bpe, decontaminate, licences, passages, personal_data, quality_rules, sharding,
-                            similarity_join, token_counts, toxicity)
+from thermolake.llm import (byte_bpe, decontaminate, lexical_search, licences, line_dedup, passages, personal_data, quality_rules,
+                            sharding, similarity_join, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,3 +95,14 @@ def section_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in the documents, with coverage and place."""
     return licences.find_licences(_table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted common terms."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines in each document, how many go because five documents repeat them, and a digest of the rest."""
+    found = line_dedup.drop_repeated_lines(_table(spark, root, "documents"), min_chars=40, min_docs=5)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
