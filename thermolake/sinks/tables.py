@@ -18,9 +18,10 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_if_missing(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Create table ``name`` with ``schema`` at ``location`` unless it exists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
+def create_if_missing(spark: SparkSession, name: str, schema: StructType, location: str, partitions: tuple[str, ...] = ()) -> None:
+    """Create table ``name`` with ``schema`` at ``location``, partitioned by its columns ``partitions``, unless it exists."""
+    parted = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{parted} LOCATION '{location}'")
 
 
 def append(df: DataFrame, name: str, schema: StructType, location: str, attempts: int = 3,
@@ -58,3 +59,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def replace_partitions(df: DataFrame, name: str) -> None:
+    """Replace the partitions of table ``name`` that ``df`` has rows for; all others stay.
+
+    ``df`` must not read the table, and has its columns in table order.
+    """
+    mode, spark = "spark.sql.sources.partitionOverwriteMode", df.sparkSession
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
