@@ -78,3 +78,33 @@ def test_fields_on_a_line_of_their_own_are_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     texts = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
     assert texts[50] == "Account: [private]" and texts[51] == "Dear all,\r\nAccount: [private]\nBye" and texts[52] == rows[-1][1]
+
+
+def test_identifiers_of_a_new_form_are_found_by_their_context(spark):
+    # Names, numbers and addresses are made up for the test.
+    rng = random.Random(4)
+    contexts = ["sign in with account {}", "Customer: {}", "the file of patient {} is here", "x" * 300 + " belongs to {}"]
+    rows, planted = [], {}
+    for k, context in enumerate(contexts):
+        for i in range(40):
+            rows.append((1000 * k + i, context.format(f"user{k}x{i}@mail.example.com")))
+        for i in range(8):
+            name = f"{rng.choice(['alice', 'bob', 'K-'])}{rng.randrange(100, 10**6)}"
+            rows.append((1000 * k + 100 + i, context.format(name)))
+            planted[1000 * k + 100 + i] = name
+    rows += [(9000 + i, text) for i, text in enumerate(["sign in with account 30000 times", "it rained 12345 days", "covid19 was near", "over 1,000,000 sold"] * 5)]
+    # An accepted name makes a further context known: these are no longer next to any address.
+    rows += [(9100 + i, f"badge of {name}") for i, name in enumerate(list(planted.values())[:12])] + [(9200, "badge of zed777")]
+    planted[9200] = "zed777"
+    texts = dict(rows)
+    found = {r["doc_id"]: [texts[r["doc_id"]][x["start"]:x["end"]] for x in r["learned"]]
+             for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert sum(found[i] == [name] for i, name in planted.items()) >= 0.9 * len(planted)
+    assert not any(own for i, own in found.items() if 9000 <= i < 9100)
+
+
+def test_rows_of_one_id_keep_their_own_spans(spark):
+    # Addresses are made up for the test.
+    rows = [(i, f"sign in with account u{i}@mail.example.com") for i in range(12)] + [(50, "sign in with account alice99"), (50, "nothing to see on this line 2")]
+    texts = {r["text"] for r in personal_data.redact(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id = 50").collect()}
+    assert texts == {"sign in with account [private]", rows[-1][1]}

@@ -6,11 +6,13 @@ account names, ...) are found by bootstrapping:
 
 1.  Tokens that hold a digit or ``@`` are instances, and those that overlap an
     entity of fixed format are the seeds.
-2.  The two words before an instance, with its shape, form its pattern; where a
-    line holds only one word before it, the start of the line is the other.  A
-    pattern is as sure as the share of its distinct instances that are known.
-3.  An instance is accepted when a pattern with enough known instances is sure
-    enough.  It then counts as known, and the next round scores patterns anew.
+2.  The two words before an instance are its pattern; where a line holds only one
+    word before it, the start of the line is the other.  A pattern is as sure as
+    the share of its distinct instances that are known.
+3.  Where a pattern has enough known instances and is sure enough, its other
+    instances are accepted, whatever their form; but mere numbers only if a known
+    instance of the pattern has the same shape.  What is accepted counts as known,
+    so patterns are scored anew until nothing is added.
 
 Everything runs as column expressions, joins and grouped sums.
 """
@@ -20,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.llm.graph import stored
-from thermolake.session import run_dir
+from thermolake.llm.graph import Workspace
 
 #: Formats, in the order in which spans that start together are listed.  Possessive
 #: quantifiers and anchors at the start of a run keep long runs linear; \G lets a match
@@ -37,8 +38,12 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "p
 #: A whole token with a digit or @ in it.
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 
-#: Rounds of learning; distinct known instances that a pattern needs; share of them that makes it sure.
-ROUNDS, SUPPORT, SURE = 3, 5, 0.8
+#: Distinct known instances that a pattern needs; share of them that makes it sure.
+SUPPORT, SURE = 5, 0.8
+#: Shorter tokens are no identifiers.
+SHORTEST = 5
+#: Characters before a token that are searched for its context first; longer words are looked up in the whole text.
+_NEAR = 200
 
 
 def _let(value: Column, body) -> Column:
@@ -106,19 +111,25 @@ def _instances(text: Column) -> Column:
 
     Two words on the same line count, or a line break (also for the start of the text) and one word.
     """
+    # Read backwards, so that the search starts at the token.
+    words = r"^[\x20\x09]+([^\x20\x09-\x0D]+(?:[\x20\x09]+[^\x20\x09-\x0D]+|[\x20\x09]*[\x0A-\x0D]))"
+
+    def before(m: Column, size: Column) -> Column:
+        start = F.when(size >= m["start"], "\n").otherwise("")
+        return F.regexp_extract(F.reverse(F.concat(start, F.substring(text, m["start"] - F.least(size, m["start"]) + 1, F.least(size, m["start"])))), words, 1)
+
     def context(m: Column) -> Column:
-        # Only what stands right before a token matters; 200 characters hold two words of any use.
-        before = F.substring(text, F.greatest(m["start"] - 199, F.lit(1)), F.least(m["start"], F.lit(200)))
-        before = F.concat(F.when(m["start"] < 200, "\n").otherwise(""), before)
-        left = F.lower(F.regexp_extract(
-            before, r"((?:[^\x20\x09-\x0D]{1,60}[\x20\x09]+|[\x0A-\x0D][\x20\x09]*)[^\x20\x09-\x0D]{1,60})[\x20\x09]+$", 1))
+        near = before(m, F.lit(_NEAR))
+        # A word that is cut off or doesn't fit leaves no context, or one that fills what was searched.
+        far = (m["start"] > _NEAR) & ((near == "") & ~F.substring(text, m["start"] - 1, 2).rlike("[\\x0A-\\x0D]") | (F.length(near) > _NEAR - 20))
+        left = F.lower(F.reverse(F.when(far, before(m, m["start"])).otherwise(near)))
         left = F.regexp_replace(left, r"^[\x0A-\x0D][\x20\x09]*", "\n")
         core = F.regexp_replace(m["text"], r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
         shape = F.regexp_replace(F.regexp_replace(core, r"\p{L}+", "a"), r"\p{N}+", "0")
         from_ = m["start"] + F.length(F.regexp_extract(m["text"], r"^[^\p{L}\p{N}]*", 0))
         return F.struct(from_.alias("start"), (from_ + F.length(core)).alias("end"), F.lower(core).alias("name"), left.alias("left"),
                         shape.alias("shape"))
-    return F.filter(F.transform(matches(text, TOKEN), context), lambda x: (x["left"] != "") & (F.length(x["name"]) >= 5))
+    return F.filter(F.transform(matches(text, TOKEN), context), lambda x: (x["left"] != "") & (F.length(x["name"]) >= SHORTEST))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -126,31 +137,52 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` holds the entities of fixed format, array<struct<start, kind, end>>
     in characters, the end exclusive; ``learned`` the other identifiers found by
-    their context, array<struct<start, end>>, none of which overlaps a base one.
+    their context, array<struct<start, end>>, none of which overlaps a base one; they
+    have five characters or more, a digit or ``@`` among them.
     Null texts count as empty.  Repeated rows come back as often as given.  Rows
     without doc_id have no learned identifiers.
     """
-    folder = run_dir(docs.sparkSession, "personal_data")
+    return _found(docs).drop("text_id")
+
+
+def _sure_patterns(edges: DataFrame) -> DataFrame:
+    """Patterns with enough known instances, both in number and as a share of all."""
+    return (edges.groupBy("left").agg(F.count_if("known").alias("n"), F.count("*").alias("all"))
+            .where((F.col("n") >= SUPPORT) & (F.col("n") >= SURE * F.col("all"))).select("left"))
+
+
+def _found(docs: DataFrame) -> DataFrame:
+    """As ``find_personal_data``, with a hash of the text, as rows of one doc_id can differ."""
+    work = Workspace(docs.sparkSession, "personal_data")
     text = F.coalesce("text", F.lit(""))
     plain = F.expr("cast(array() as array<struct<start:int,end:int,name:string,left:string,shape:string>>)")
-    spotted = stored(docs.select("doc_id", fixed_spans(text).alias("base"),
-                                 F.when(text.rlike("[0-9@]"), _instances(text)).otherwise(plain).alias("instances")), f"{folder}/spotted")
-    one = spotted.where("doc_id is not null and size(instances) > 0").select("doc_id", "base", F.explode("instances").alias("i"))
+    spotted = work.store(docs.select("doc_id", F.xxhash64("text").alias("text_id"), fixed_spans(text).alias("base"),
+                                     F.when(text.rlike("[0-9@]"), _instances(text)).otherwise(plain).alias("instances")), "spotted")
+    one = spotted.where("doc_id is not null and size(instances) > 0").select("doc_id", "text_id", "base", F.explode("instances").alias("i"))
     inside = F.exists("base", lambda b: (b["start"] < F.col("i.end")) & (b["end"] > F.col("i.start")))
-    seen = stored(one.select("doc_id", "i.*", inside.alias("inside")), f"{folder}/seen")
+    seen = work.store(one.select("doc_id", "text_id", "i.*", inside.alias("inside")), "seen")
 
     # An edge joins a pattern and an instance, however often they meet.
-    edges = seen.groupBy("left", "shape", "name").agg(F.max("inside").alias("known"))
-    for turn in range(ROUNDS):
-        edges = stored(edges, f"{folder}/edges{turn}")
-        sure = (edges.groupBy("left", "shape").agg(F.count_if("known").alias("n"), F.count("*").alias("all"))
-                .where((F.col("n") >= SUPPORT) & (F.col("n") >= SURE * F.col("all"))).select("left", "shape"))
-        accepted = edges.join(sure, ["left", "shape"], "left_semi").select("name").distinct().withColumn("found", F.lit(True))
-        edges = edges.join(accepted, "name", "left").select("left", "shape", "name", F.coalesce("found", "known").alias("known"))
-    learned = (seen.where("not inside").join(accepted, "name", "left_semi").groupBy("doc_id")
+    edges = work.store(seen.groupBy("left", "shape", "name").agg(F.max("inside").alias("known")), "edges0")
+    known, turn = edges.where("known").count(), 0
+    while True:
+        sure = _sure_patterns(edges)
+        shapes = edges.where("known").select("left", "shape").distinct().withColumn("usual", F.lit(True))
+        accepted = (edges.join(sure, "left", "left_semi").join(shapes, ["left", "shape"], "left")
+                    .where(F.col("usual") | F.col("shape").contains("a")).select("name").distinct().withColumn("found", F.lit(True)))
+        turn += 1
+        edges = work.store(edges.join(accepted, "name", "left").select("left", "shape", "name", (F.col("known") | F.col("found").isNotNull()).alias("known")),
+                           f"edges{turn}")
+        work.drop(f"edges{turn - 1}")
+        before, known = known, edges.where("known").count()
+        if known == before:
+            break
+    # Names are accepted for their patterns, not for being seeds elsewhere.
+    names = (edges.join(_sure_patterns(edges), "left", "left_semi").where("known").select("name").distinct())
+    learned = (seen.where("not inside").join(names, "name", "left_semi").groupBy("doc_id", "text_id")
                .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("learned")))
-    return spotted.select("doc_id", "base").join(learned, "doc_id", "left").select(
-        "doc_id", "base", F.coalesce("learned", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("learned"))
+    return spotted.select("doc_id", "text_id", "base").join(learned, ["doc_id", "text_id"], "left").select(
+        "doc_id", "text_id", "base", F.coalesce("learned", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("learned"))
 
 
 def listed(base: Column, learned: Column | None = None) -> Column:
@@ -169,10 +201,10 @@ def redact(docs: DataFrame, mark: str = "[private]") -> DataFrame:
     Texts without any, nulls and rows without doc_id among them, stay as they are,
     except that fixed formats are replaced there too.
     """
-    found = find_personal_data(docs).where("doc_id is not null and size(learned) > 0").select(
-        F.col("doc_id").alias("found_id"), F.col("learned").alias("found_spans")).dropDuplicates(["found_id"])
+    found = _found(docs).where("doc_id is not null and size(learned) > 0").select(
+        F.col("doc_id").alias("found_id"), "text_id", F.col("learned").alias("found_spans")).dropDuplicates(["found_id", "text_id"])
     own = docs.select(F.struct(*docs.columns).alias("row"))
-    joined = own.join(found, F.col("row.doc_id") == F.col("found_id"), "left")
+    joined = own.join(found, (F.col("row.doc_id") == F.col("found_id")) & (F.xxhash64("row.text") == F.col("text_id")), "left")
     text = F.col("row.text")
     more = F.coalesce(F.transform("found_spans", lambda x: F.struct(x["start"].alias("start"), F.lit(9).alias("kind"), x["end"].alias("end"))),
                       F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))
