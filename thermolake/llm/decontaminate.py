@@ -152,10 +152,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFr
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; all columns stay.
+def _cleaner(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = shared.value
+        for batch in batches:
+            clean = np.ones(batch.num_rows, dtype=bool)
+            for row, words, _ in word_chunks(column(batch, "text"), ASCII_PUNCTUATION):
+                for first, _, _ in windows.scan(words):
+                    clean[row + words.row[first]] = False
+            yield batch.filter(pa.array(clean))
+    return run
 
-    Rows without doc_id are kept.
-    """
-    bad = benchmark_hits(docs, benchmark, n).where("size(hits) > 0").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark window; all columns stay."""
+    schema, context = docs.schema, docs.sparkSession.sparkContext
+    for items in _blocks(benchmark)[1]:
+        docs = docs.mapInArrow(_cleaner(context.broadcast(Windows(items, n))), schema)
+    return docs

@@ -51,20 +51,21 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def components(edges: DataFrame, folder: str) -> DataFrame:
+def components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     """(node, root) for each node of ``edges`` (columns a, b; long).
 
     ``root`` is the smallest node of the component.  Each round hangs the
     larger, then the smaller neighbours of every node onto its smallest
     neighbour, so that components shrink to stars in a logarithmic number of
     rounds.  A node's neighbours are only ever reduced to their minimum,
-    never gathered.  Rounds are written under ``folder``, a shared folder.
+    never gathered.  Each round is stored in ``work`` and replaces the one before.
     """
-    def round_of(df: DataFrame, name: int) -> tuple[DataFrame, tuple]:
+    def round_of(df: DataFrame, turn: int) -> tuple[DataFrame, tuple]:
         # The state is measured while the round is written.
         seen = Observation()
-        out = stored(df.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")),
-                     f"{folder}/{name}")
+        out = work.store(df.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")),
+                         f"{name}{turn}")
+        work.drop(f"{name}{turn - 1}")
         return out, tuple(seen.get.values())
 
     edges, state = round_of(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), 0)
@@ -72,9 +73,10 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     while state != before and state[0]:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        # Sort-merge joins: many small broadcasts would fill the driver's memory.
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least).where("a <> b").distinct())
         before, turn = state, turn + 1
         edges, state = round_of(small, turn)

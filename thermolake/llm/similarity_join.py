@@ -35,9 +35,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermolake.llm.graph import components, stored
+from thermolake.llm.graph import Workspace, components
 from thermolake.llm.words import SPACES, U64, column, groups, mix, ngrams, word_chunks
-from thermolake.session import run_dir
 
 #: One range can be left out for so many that are kept.
 SPARE = 4
@@ -248,12 +247,12 @@ def _blocks() -> Column:
     return F.ceil(F.sum("n") / BLOCK)
 
 
-def _links(sets: DataFrame, folder: str, num: int, den: int) -> DataFrame:
+def _links(sets: DataFrame, work: Workspace, num: int, den: int) -> DataFrame:
     """Links within clusters, given their sets (set_id, cluster, n, shingles)."""
     weight = sets.groupBy("cluster").agg(_blocks().alias("blocks"))
     sets = sets.join(weight, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     small = sets.where("blocks = 1").select(F.xxhash64("cluster").alias("unit"), "set_id", "shingles", F.lit(True).alias("asks"))
-    links = stored(_search(small, num, den), f"{folder}/links")
+    links = work.store(_search(small, num, den), "links")
     large = sets.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -271,10 +270,10 @@ def _links(sets: DataFrame, folder: str, num: int, den: int) -> DataFrame:
                .where(F.col("rank") <= LEADERS).select("set_id"))
     own = large.withColumn("asks", F.lit(True))
     first = own.unionByName(beside(large.join(leaders, "set_id"), False))
-    links = links.union(stored(_search(first.select("*", unit), num, den), f"{folder}/blocks"))
+    links = links.union(work.store(_search(first.select("*", unit), num, den), "blocks"))
 
     # Sets outside the largest component of their cluster can still have links in other blocks.
-    roots = components(links, f"{folder}/rounds")
+    roots = components(links, work, "block_roots")
     named = large.select("cluster", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "cluster", "set_id", F.coalesce("root", "set_id").alias("root"))
     largest = (named.groupBy("cluster", "root").count().groupBy("cluster")
@@ -286,7 +285,7 @@ def _links(sets: DataFrame, folder: str, num: int, den: int) -> DataFrame:
     parts = asked.select("cluster", "part").distinct()
     index = large.join(parts, "cluster").withColumn("asks", F.lit(False))
     pair = F.xxhash64("cluster", "block", "part").alias("unit")
-    return links.union(stored(_search(index.unionByName(beside(asked, True)).select("*", pair), num, den), f"{folder}/rest"))
+    return links.union(work.store(_search(index.unionByName(beside(asked, True)).select("*", pair), num, den), "rest"))
 
 
 def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) -> DataFrame:
@@ -299,21 +298,25 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
     link.  Repeated rows come back as often as given.  A row without doc_id
     can't be named by a link: its component_id is null.
     """
-    folder = run_dir(docs.sparkSession, "similarity_join")
+    work = Workspace(docs.sparkSession, "similarity_join")
     docs = docs.select("doc_id", "text")
-    profile = stored(docs.mapInArrow(_profiler(n, num, den), _PROFILE), f"{folder}/profile")
+    routed = work.store(docs.mapInArrow(_profiler(n, num, den), _PROFILE), "routed")
+    keys = work.store(_rare_keys(routed), "keys")
+    profile = work.store(routed.drop("classes"), "profile")
+    work.drop("routed")
 
-    keys = stored(_rare_keys(profile), f"{folder}/keys")
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
     ties = keys.join(hubs, "key").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    clusters = stored(components(ties, f"{folder}/ties"), f"{folder}/clusters")
+    clusters = components(ties, work, "ties")
+    work.drop("keys")
 
     chosen = (profile.where("doc_id is not null").select("doc_id", "set_id").join(clusters, F.col("set_id") == F.col("node"))
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("root").alias("cluster")))
     texts = docs.join(chosen.hint("shuffle_hash"), "doc_id").select("text", "cluster", "set_id")
     sets = (texts.mapInArrow(_fetcher(n), "set_id long, cluster long, n long, shingles binary")
             .dropDuplicates(["set_id"]))
-    roots = components(_links(stored(sets, f"{folder}/sets"), folder, num, den), f"{folder}/roots")
+    roots = components(_links(work.store(sets, "sets"), work, num, den), work, "roots")
+    work.drop("sets", "links", "blocks", "rest")
 
     named = profile.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles",

@@ -247,9 +247,12 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) ->
 
 
 def reject_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more; all columns stay.
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    Rows without doc_id are kept.
-    """
-    bad = score(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grammar = Grammar(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(grammar.scores(column(batch, "text")) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
