@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import random
+
 from thermolake.llm import licences
 
 
+def common_words(a, b):
+    """Most words that two texts share in order, by comparing all pairs."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        now = [0]
+        for j, y in enumerate(b):
+            now.append(row[j] + 1 if x == y else max(row[j + 1], now[j]))
+        row = now
+    return row[-1]
+
+
 def test_notices_are_found_with_their_place(spark):
     mit = licences.NOTICES["MIT"][2]
     edited = mit.replace("free of charge", "entirely free of any charge").replace("software", "program")
@@ -32,3 +45,25 @@ def test_headers_full_texts_and_changed_words(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in expected.items()], "doc_id int, text string")
     found = licences.find_licences(docs).collect()
     assert sorted((r["doc_id"], r["licence"]) for r in found) == sorted((i, name) for i, (_, name) in expected.items() if name)
+
+
+def test_changed_long_texts_against_a_full_alignment(spark):
+    rng = random.Random(8)
+    text = " ".join(f"w{rng.randrange(400)}" for _ in range(600))
+    rows, words = [], text.split()
+    for i in range(24):
+        own = list(words)
+        for _ in range(rng.choice((0, 1, 3, 8, 30))):
+            at, size = rng.randrange(len(own)), rng.choice((1, 10, 15))
+            own[at:at + (size if rng.random() < 0.5 else 0)] = [f"x{rng.randrange(9)}" for _ in range(size if rng.random() < 0.6 else 0)]
+        rows.append((i, " ".join(["before"] * rng.randrange(40) + own + ["after"])))
+    rows += [(90, f"{text} and again {text}"), (91, " ".join(words[:300] + ["ten"] * 10 + words[300:]))]
+    found = {}
+    for r in licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string"), 0.8, {"Long": [text]}).collect():
+        found.setdefault(r["doc_id"], []).append(r["coverage"])
+    assert found.pop(90) == [1, 1] and found[91] == [1]
+    for i, own in rows:
+        if i != 90:
+            share = common_words(words, own.split()) / len(words)
+            assert (i in found) == (share >= 0.8), (i, share)
+            assert i not in found or share - 0.01 <= found[i][0] <= share
