@@ -142,7 +142,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Null texts count as empty.  Repeated rows come back as often as given.  Rows
     without doc_id have no learned identifiers.
     """
-    return _found(docs).drop("text_id")
+    spotted, learned = _found(docs)
+    return spotted.select("doc_id", "text_id", "base").join(learned, ["doc_id", "text_id"], "left").select(
+        "doc_id", "base", F.coalesce("learned", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("learned"))
 
 
 def _sure_patterns(edges: DataFrame) -> DataFrame:
@@ -151,8 +153,8 @@ def _sure_patterns(edges: DataFrame) -> DataFrame:
             .where((F.col("n") >= SUPPORT) & (F.col("n") >= SURE * F.col("all"))).select("left"))
 
 
-def _found(docs: DataFrame) -> DataFrame:
-    """As ``find_personal_data``, with a hash of the text, as rows of one doc_id can differ."""
+def _found(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entities of fixed format in each row, and learned identifiers by doc_id and hash of the text, both stored."""
     work = Workspace(docs.sparkSession, "personal_data")
     text = F.coalesce("text", F.lit(""))
     plain = F.expr("cast(array() as array<struct<start:int,end:int,name:string,left:string,shape:string>>)")
@@ -179,10 +181,10 @@ def _found(docs: DataFrame) -> DataFrame:
             break
     # Names are accepted for their patterns, not for being seeds elsewhere.
     names = (edges.join(_sure_patterns(edges), "left", "left_semi").where("known").select("name").distinct())
-    learned = (seen.where("not inside").join(names, "name", "left_semi").groupBy("doc_id", "text_id")
-               .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("learned")))
-    return spotted.select("doc_id", "text_id", "base").join(learned, ["doc_id", "text_id"], "left").select(
-        "doc_id", "text_id", "base", F.coalesce("learned", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("learned"))
+    learned = work.store(seen.where("not inside").join(names, "name", "left_semi").groupBy("doc_id", "text_id")
+                         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("learned")), "learned")
+    work.drop("seen", f"edges{turn}")
+    return spotted, learned
 
 
 def listed(base: Column, learned: Column | None = None) -> Column:
@@ -201,8 +203,7 @@ def redact(docs: DataFrame, mark: str = "[private]") -> DataFrame:
     Texts without any, nulls and rows without doc_id among them, stay as they are,
     except that fixed formats are replaced there too.
     """
-    found = _found(docs).where("doc_id is not null and size(learned) > 0").select(
-        F.col("doc_id").alias("found_id"), "text_id", F.col("learned").alias("found_spans")).dropDuplicates(["found_id", "text_id"])
+    found = _found(docs)[1].select(F.col("doc_id").alias("found_id"), "text_id", F.col("learned").alias("found_spans"))
     own = docs.select(F.struct(*docs.columns).alias("row"))
     joined = own.join(found, (F.col("row.doc_id") == F.col("found_id")) & (F.xxhash64("row.text") == F.col("text_id")), "left")
     text = F.col("row.text")

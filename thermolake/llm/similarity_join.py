@@ -312,11 +312,12 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
 
     chosen = (profile.where("doc_id is not null").select("doc_id", "set_id").join(clusters, F.col("set_id") == F.col("node"))
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("root").alias("cluster")))
-    texts = docs.join(chosen.hint("shuffle_hash"), "doc_id").select("text", "cluster", "set_id")
+    # Once stored, its size is known: if small, it is broadcast and the texts stay where they are.
+    texts = docs.join(work.store(chosen, "chosen"), "doc_id").select("text", "cluster", "set_id")
     sets = (texts.mapInArrow(_fetcher(n), "set_id long, cluster long, n long, shingles binary")
             .dropDuplicates(["set_id"]))
     roots = components(_links(work.store(sets, "sets"), work, num, den), work, "roots")
-    work.drop("sets", "links", "blocks", "rest")
+    work.drop("chosen", "sets", "links", "blocks", "rest")
 
     named = profile.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles",
