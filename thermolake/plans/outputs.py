@@ -9,13 +9,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from thermolake import schemas
 from thermolake.functions.ids import random_uuid
 from thermolake.functions.time import utc_date
-from thermolake.operators import arrival, lookup
+from thermolake.operators import arrival, cleaning, lookup, validate, windows
 from thermolake.plans import enrichment, ingest
-from thermolake.session import run_dir
+from thermolake.session import run_dir, stored
 from thermolake.sinks import archive, tables as sink_tables, trace
 from thermolake.sources import tables
 from thermolake.streaming import enrichment as live, landing, runner, sources
@@ -29,6 +30,32 @@ def _table_name(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:12]}"
 
 
+def registry_cleaned_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """A lookup table with clean place names that also knows misspelt devices; the enrichment can use it as its registry."""
+    registry = tables.registry(spark, root)
+    lookup.assert_registry_fit(registry)
+    found = cleaning.cleaned_lookup(validate.valid_readings(tables.messages(spark, root)), registry)
+    return stored(found, run_dir(spark, "lookup"))
+
+
+def archive_reprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the raw messages, then rebuild the enriched readings from the archive's texts and the registry alone."""
+    path, base, registry = run_dir(spark, "archive"), run_dir(spark, "reprocessed"), tables.registry(spark, root)
+    lookup.assert_registry_fit(registry)
+    archive.write_archive(archive.assign_windows(tables.messages(spark, root), ARCHIVE_WINDOW, ARCHIVE_SHARDS), path)
+    # A text's time is known to its window only.
+    texts = archive.read_archive(spark, path).select(
+        F.lit(None).cast("string").alias("message_id"), archive.window_start().alias("event_time"), "value")
+    checked = stored(validate.validate_readings(texts, keep=("value",)), f"{base}/checked")
+    checked.where(F.col(validate.REASON).isNotNull()).select("value", F.col(validate.REASON).alias("reason")).write.parquet(f"{base}/rejects")
+    located = lookup.attach_location(checked.where(F.col(validate.REASON).isNull()), registry)
+    rows = windows.with_window_mean(located, 60, ARCHIVE_WINDOW, mean_col=schemas.AVG_LAST_MINUTE).withColumn(schemas.UUID, random_uuid())
+    schema = StructType([*schemas.RESULT.fields, StructField("window_start", TimestampType())])
+    name = _table_name("reprocessed")
+    sink_tables.append(rows.withColumnRenamed("event_time", "window_start"), name, schema, f"{base}/results")
+    return spark.table(name)
+
+
 def sink_table_append(spark: SparkSession, root: str) -> DataFrame:
     """Enrich the stored messages and append them to a new results table; return the table."""
     folder = run_dir(spark, "results")
@@ -38,9 +65,28 @@ def sink_table_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_readings_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The batch enrichment job: check the registry, enrich, append; return the results table."""
-    lookup.assert_registry_fit(tables.registry(spark, root))
-    return sink_table_append(spark, root)
+    """The batch enrichment job: parse the log once, keep the rejects, enrich, append; return the results table."""
+    return enrich_to_table(spark, root)[0]
+
+
+def enrich_to_table(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(results, rejects): the enriched readings in a new results table, and the rejected messages with their reason.
+
+    ``strict`` makes the job fail on the first rejected message instead.
+    """
+    registry, base = tables.registry(spark, root), run_dir(spark, "enriched")
+    lookup.assert_registry_fit(registry)
+    checked = validate.validate_readings(tables.messages(spark, root), keep=("received_at", "value"))
+    if strict:
+        checked = validate.fail_on_reject(checked)
+    reason = F.col(validate.REASON)
+    # Stored once, the parsed messages serve the rows, the means and the rejects.
+    checked = stored(checked.withColumn("value", F.when(reason.isNotNull(), F.col("value"))), f"{base}/checked")
+    located = lookup.attach_location(checked.where(reason.isNull()), registry)
+    name = _table_name("results")
+    sink_tables.append(enrichment.to_results(windows.with_window_mean(located)), name, schemas.RESULT, f"{base}/results")
+    rejects = checked.where(reason.isNotNull()).select("message_id", "event_time", "received_at", "value", reason.alias("reason"))
+    return spark.table(name), stored(rejects, f"{base}/rejects")
 
 
 def results_table_recreate(spark: SparkSession, root: str) -> DataFrame:

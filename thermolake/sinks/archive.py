@@ -92,6 +92,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("path", F.input_file_name()))
 
 
+def window_start() -> F.Column:
+    """The start of an archived text's window, from the names of its folders."""
+    return F.to_timestamp(F.concat_ws(" ", F.col("date").cast("string"), F.substring("window", 1, 6)), "yyyy-MM-dd HHmmss")
+
+
 def folder_of(path: str) -> F.Column:
     """The folder that holds the file of each (window, shard) under ``path``."""
     return F.concat(F.lit(path.rstrip("/") + "/date="), F.col("date"), F.lit("/window="), F.col("window"),
