@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from thermolake import schemas
 from thermolake.functions.ids import random_uuid
 from thermolake.functions.time import utc_date
-from thermolake.operators import arrival, cleaning, lookup, validate, windows
+from thermolake.operators import cleaning, lookup, validate, windows
 from thermolake.plans import enrichment, ingest
 from thermolake.session import run_dir, stored
 from thermolake.sinks import archive, tables as sink_tables, trace
@@ -130,14 +130,6 @@ def raw_message_archive(spark: SparkSession, root: str, window_seconds: float =
     return _archive(spark, windowed, "archive", prefix, num_shards)
 
 
-def raw_message_archive_stream(spark: SparkSession, root: str, window_seconds: float = ARCHIVE_WINDOW,
-                               num_shards: int = ARCHIVE_SHARDS, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
-    """The archive as the live job leaves it: only messages that arrived before their window closed."""
-    msgs = arrival.with_arrival_watermark(tables.messages(spark, root))
-    windowed = archive.assign_windows(msgs, window_seconds, num_shards).where(arrival.counted())
-    return _archive(spark, windowed, "archive_stream", prefix, num_shards)
-
-
 def trace_tap_log(spark: SparkSession, root: str) -> DataFrame:
     """Write one trace line per enriched reading; return (uuid, event_time, line)."""
     path = run_dir(spark, "trace")

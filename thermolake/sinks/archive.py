@@ -75,7 +75,7 @@ def write_archive(windowed: DataFrame, path: str) -> None:
      .partitionBy("date", "window", "shard").text(path))
 
 
-def write_archive_batch(windowed: DataFrame, path: str, batch_id: int) -> None:
+def write_archive_batch(windowed: DataFrame, path: str) -> None:
     """Write one micro-batch of closed windows; replaying the batch rewrites the same files.
 
     Each batch holds only windows that closed in it, so their folders are
