@@ -47,7 +47,8 @@ LEADERS = 32
 #: A list is dense if it holds more than one in so many sets.
 DENSE = 8
 
-_PROFILE = "doc_id long, n_shingles long, set_id long, classes array<struct<spare: int, keys: array<long>>>"
+_PROFILE = "doc_id long, n_shingles long, set_id long"
+_ROUTES = "set_id long, classes array<struct<spare: int, keys: array<long>>>"
 
 
 def shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -107,28 +108,41 @@ def _lists(values: list, items: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)], dtype=np.int32)), items)
 
 
-def _profiler(n: int, num: int, den: int):
+def _profiler(n: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, classes = [], [], []
+            own = [(len(s), set_id(s)) for _, s in shingle_sets(batch, n)]
+            yield pa.RecordBatch.from_arrays(
+                [column(batch, "doc_id").cast(pa.int64()), pa.array([x for x, _ in own], pa.int64()),
+                 pa.array([x for _, x in own], pa.int64())],
+                names=["doc_id", "n_shingles", "set_id"])
+    return profile
+
+
+def _router(n: int, num: int, den: int):
+    """The routing keys of each set; equal sets of a batch send theirs once."""
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            routes = {}
             for _, shingles in shingle_sets(batch, n):
-                sizes.append(len(shingles))
-                ids.append(set_id(shingles))
-                classes.append(routing_keys(shingles, num, den))
+                own = set_id(shingles)
+                if own not in routes:
+                    routes[own] = routing_keys(shingles, num, den)
+            classes = list(routes.values())
             spare = pa.array([x for own in classes for x, _ in own], pa.int32())
             keys = [x for own in classes for _, x in own]
             keys = _lists(keys, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [pa.array(list(routes), pa.int64()),
                  _lists(classes, pa.StructArray.from_arrays([spare, keys], ["spare", "keys"]))],
-                names=["doc_id", "n_shingles", "set_id", "classes"])
-    return profile
+                names=["set_id", "classes"])
+    return route
 
 
-def _rare_keys(profile: DataFrame) -> DataFrame:
+def _rare_keys(routes: DataFrame) -> DataFrame:
     """(set_id, key): the keys of each set that others have too, without the most frequent it can spare."""
     # A set has one or two classes; the sign of ``room`` tells them apart.
-    keys = (profile.select("set_id", F.posexplode("classes").alias("class", "own"))
+    keys = (routes.select("set_id", F.posexplode("classes").alias("class", "own"))
             .select("set_id", F.when(F.col("class") == 0, F.col("own.spare")).otherwise(-1 - F.col("own.spare")).alias("room"),
                     F.explode("own.keys").alias("key")))
     known = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
@@ -300,10 +314,10 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
     """
     work = Workspace(docs.sparkSession, "similarity_join")
     docs = docs.select("doc_id", "text")
-    routed = work.store(docs.mapInArrow(_profiler(n, num, den), _PROFILE), "routed")
-    keys = work.store(_rare_keys(routed), "keys")
-    profile = work.store(routed.drop("classes"), "profile")
-    work.drop("routed")
+    profile = work.store(docs.mapInArrow(_profiler(n), _PROFILE), "profile")
+    # All routing keys together are about as large as the texts, so they are computed
+    # once to be counted and once to be joined, rather than stored in between.
+    keys = work.store(_rare_keys(docs.mapInArrow(_router(n, num, den), _ROUTES)), "keys")
 
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
     ties = keys.join(hubs, "key").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
