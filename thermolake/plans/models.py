@@ -151,3 +151,57 @@ def location_mean_forecast(spark: SparkSession, root: str, horizon: int = FORECA
             .join(effects, "_hod", "left")
             .select("location", "hour_start",
                     (F.col("_level") + F.coalesce(F.col("_eff"), F.lit(0.0))).alias("forecast_temperature")))
+
+
+# A location's record must be this many hours long before it is forecast.
+WARMUP_HOURS = 24
+
+
+def forecast_errors(rows: DataFrame, horizon: int = FORECAST_HOURS, warmup: int = WARMUP_HOURS,
+                    prior: float = RECENT_PRIOR_READINGS) -> DataFrame:
+    """Forecast every location-hour from each of the ``horizon`` origins before it, and compare.
+
+    ``rows`` has location, event_time and temperature.  Origin o at horizon k
+    forecasts the hour that starts k - 1 hours after o, from earlier hours only:
+
+    forecast = usual(hour) + offset + w * (last - usual(last hour) - offset)
+
+    ``usual`` is the mean over all locations at the same hour of earlier days,
+    ``offset`` the location's mean distance from all locations so far, ``last`` its
+    newest hourly mean, of n readings, and w = n / (n + prior).  Where no earlier day
+    has that hour, the location's mean so far is the forecast.
+
+    All are running sums over hourly means, so one pass gives every origin's model.
+    """
+    hour = F.floor(F.unix_timestamp("hour_start") / 3600)
+    hourly = _hourly(rows.where(F.col("location").isNotNull())).withColumn("hour", hour)
+    same_hour = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour")
+    network = (hourly.groupBy("hour").agg(F.avg("m").alias("all"))
+               .withColumn("usual", F.avg("all").over(same_hour.rowsBetween(Window.unboundedPreceding, -1))))
+    so_far = Window.partitionBy("location").orderBy("hour")
+
+    def model(k: int):
+        known = so_far.rangeBetween(Window.unboundedPreceding, -k)
+        return F.struct(F.lit(k).alias("horizon"), F.avg("m").over(known).alias("mean"),
+                        F.avg(F.col("m") - F.col("all")).over(known).alias("offset"),
+                        F.last(F.struct("m", "n", F.coalesce("usual", "all").alias("usual"))).over(known).alias("last"))
+
+    first = F.min("hour").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    each = (hourly.join(network, "hour")
+            .select("location", "hour", "m", "n", "usual", first.alias("first"),
+                    F.array(*[model(k) for k in range(1, horizon + 1)]).alias("models"))
+            .select("*", F.explode("models").alias("of"))
+            .withColumn("origin", F.col("hour") - F.col("of.horizon") + 1)
+            .where(F.col("origin") >= F.col("first") + warmup))
+    weight = F.col("of.last.n") / (F.col("of.last.n") + F.lit(prior))
+    forecast = F.col("usual") + F.col("of.offset") + weight * (F.col("of.last.m") - F.col("of.last.usual") - F.col("of.offset"))
+    return (each.select("location", F.timestamp_seconds(F.col("origin") * 3600).alias("origin"), "of.horizon",
+                        F.col("n").alias("readings"), F.col("m").alias("actual_temperature"),
+                        F.coalesce(forecast, "of.mean").alias("forecast_temperature"))
+            .withColumn("error", F.col("forecast_temperature") - F.col("actual_temperature"))
+            .withColumn("horizon_mae", F.avg(F.abs("error")).over(Window.partitionBy("location", "horizon"))))
+
+
+def location_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far hourly location forecasts were off, per origin and horizon, over the whole message log."""
+    return forecast_errors(summaries.located(spark, root))
