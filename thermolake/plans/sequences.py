@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolake.functions.time import floor_time, seconds_between, shift, utc_hour, utc_minute
-from thermolake.operators import sequences, validate
+from thermolake.operators import lookup, sequences, validate
 from thermolake.sources import tables
 
 
@@ -57,6 +57,32 @@ def stuck_sensors(spark: SparkSession, root: str, min_run: int = 20) -> DataFram
             .select("device", "run_start", "run_end", "readings", "temperature"))
 
 
+def temperature_excursions(spark: SparkSession, root: str, limit: float = 35.0) -> DataFrame:
+    """Incident log of overheating: each stretch of consecutive readings of a device above ``limit``.
+
+    An excursion ends at the device's next reading, or has no end yet.
+    ``degree_minutes`` weighs each reading's excess by the minutes until the next one.
+    Of a message delivered several times, the first delivery counts.
+    """
+    delivered = validate.valid_readings(tables.messages(spark, root), keep=("received_at",))
+    first = (delivered.groupBy("message_id")
+             .agg(F.min_by(F.struct("device", "event_time", "timestamp", "temperature"), "received_at").alias("r"))
+             .select("message_id", "r.*"))
+    df = sequences.with_neighbour(sequences.sequence_base(first), ("temperature",))
+    df = sequences.with_neighbour(df, ("event_time",), "next")
+    above = F.col("temperature") > F.lit(limit)
+    begins = above & (F.col("prev_temperature").isNull() | (F.col("prev_temperature") <= F.lit(limit)))
+    df = sequences.with_segment_start(df.withColumn("_begins", begins), "_begins", "_start").where(above)
+    minutes = F.coalesce(seconds_between("next_event_time", "event_time") / 60, F.lit(0.0))
+    found = (df.groupBy("device", "_start")
+             .agg(F.max_by("next_event_time", F.struct("event_time", "message_id")).alias("end_time"),
+                  F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("peak_temperature"),
+                  F.sum((F.col("temperature") - F.lit(limit)) * minutes).alias("degree_minutes")))
+    return (lookup.attach_location(found, tables.registry(spark, root))
+            .select("_start.message_id", "device", "location", F.col("_start.event_time").alias("start_time"), "end_time",
+                    "readings", "peak_temperature", "degree_minutes"))
+
+
 def device_ewma_temperature(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average of each device's temperature."""
     df = sequences.with_ewma(_base(spark, root), alpha)
@@ -98,3 +124,41 @@ def device_minute_resample(spark: SparkSession, root: str) -> DataFrame:
                           F.explode(F.sequence("minute_start", last, F.expr("INTERVAL 1 MINUTE"))).alias("_m"))
     return filled.select("device", F.col("_m").alias("minute_start"), "temperature",
                          (F.col("_m") != F.col("minute_start")).alias("filled"))
+
+
+_ORDERED = "WITH " + validate.VALID_READINGS_SQL + """,
+first AS (SELECT DISTINCT ON (v.message_id) v.* FROM valid_readings v ORDER BY v.message_id, v.received_at),
+ordered AS (SELECT *, lag(temperature) OVER w AS before, lag(event_time) OVER w AS since, lead(event_time) OVER w AS until
+            FROM first WINDOW w AS (PARTITION BY device ORDER BY event_time, message_id))"""
+
+TEMPERATURE_SPIKES_SQL = _ORDERED + """
+SELECT device, message_id, event_time, before AS prev_temperature, temperature, temperature - before AS jump
+FROM ordered WHERE abs(temperature - before) > 20"""
+
+DEVICE_REPORTING_GAPS_SQL = _ORDERED + """
+SELECT device, since AS gap_start, event_time AS gap_end, epoch_us(event_time - since) / 1e6 AS gap_seconds
+FROM ordered WHERE event_time - since > INTERVAL 10 MINUTE"""
+
+DEVICE_SESSIONS_SQL = _ORDERED + """,
+numbered AS (SELECT *, count(*) FILTER (since IS NULL OR event_time - since >= INTERVAL 5 MINUTE)
+                       OVER (PARTITION BY device ORDER BY event_time, message_id) AS nr FROM ordered)
+SELECT device, min(event_time) AS session_start, max(event_time) + INTERVAL 5 MINUTE AS session_end,
+       count(*) AS readings, avg(temperature) AS avg_temperature
+FROM numbered GROUP BY device, nr"""
+
+STUCK_SENSORS_SQL = _ORDERED + """,
+numbered AS (SELECT *, count(*) FILTER (before IS NULL OR temperature <> before)
+                       OVER (PARTITION BY device ORDER BY event_time, message_id) AS nr FROM ordered)
+SELECT device, min(event_time) AS run_start, max(event_time) AS run_end, count(*) AS readings, min(temperature) AS temperature
+FROM numbered GROUP BY device, nr HAVING count(*) >= 20"""
+
+TEMPERATURE_EXCURSIONS_SQL = _ORDERED + """,
+numbered AS (SELECT *, count(*) FILTER (temperature <= 35)
+                       OVER (PARTITION BY device ORDER BY event_time, message_id) AS nr FROM ordered),
+found AS (SELECT device, arg_min(message_id, (event_time, message_id)) AS message_id, min(event_time) AS start_time,
+                 arg_max_null(until, (event_time, message_id)) AS end_time, count(*) AS readings,
+                 max(temperature) AS peak_temperature,
+                 sum((temperature - 35) * coalesce(epoch_us(until - event_time) / 6e7, 0)) AS degree_minutes
+          FROM numbered WHERE temperature > 35 GROUP BY device, nr)
+SELECT message_id, device, location, start_time, end_time, readings, peak_temperature, degree_minutes
+FROM found LEFT JOIN device_locations USING (device)"""
