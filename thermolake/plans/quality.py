@@ -104,3 +104,8 @@ FROM sensor_messages s GROUP BY message_id HAVING count(*) > 1"""
 READINGS_DEDUP_SQL = """
 SELECT DISTINCT ON (device, event_time, "timestamp", temperature) reading_id, event_time, "timestamp", device, temperature
 FROM sensor_readings ORDER BY device, event_time, "timestamp", temperature, reading_id"""
+
+REPUBLISHED_READINGS_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT device, "timestamp", temperature, count(DISTINCT message_id) AS messages,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM valid_readings GROUP BY ALL HAVING count(DISTINCT message_id) > 1"""

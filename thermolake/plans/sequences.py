@@ -162,3 +162,11 @@ found AS (SELECT device, arg_min(message_id, (event_time, message_id)) AS messag
           FROM numbered WHERE temperature > 35 GROUP BY device, nr)
 SELECT message_id, device, location, start_time, end_time, readings, peak_temperature, degree_minutes
 FROM found LEFT JOIN device_locations USING (device)"""
+
+TIME_WEIGHTED_DEVICE_MEAN_SQL = _ORDERED + """,
+held AS (SELECT device, temperature, event_time AS since,
+                coalesce(until, time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR) AS until FROM ordered),
+hourly AS (SELECT *, unnest(generate_series(time_bucket(INTERVAL 1 HOUR, since), until, INTERVAL 1 HOUR)) AS hour_start FROM held),
+parts AS (SELECT *, epoch_us(least(until, hour_start + INTERVAL 1 HOUR) - greatest(since, hour_start)) / 1e6 AS s FROM hourly)
+SELECT device, hour_start, sum(s) AS covered_seconds, sum(s * temperature) / sum(s) AS twa_temperature
+FROM parts WHERE s > 0 GROUP BY ALL"""

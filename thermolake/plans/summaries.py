@@ -275,3 +275,28 @@ FROM device_locations d LEFT JOIN per_device p ON d.device = p.device GROUP BY d
 SILENT_DEVICES_SQL = _LOCATED + """
 SELECT device, location FROM device_locations
 WHERE device NOT IN (SELECT device FROM valid_readings)"""
+
+DEVICE_LATEST_STATE_SQL = _LOCATED + """
+SELECT DISTINCT ON (device) device, event_time, "timestamp", temperature, location
+FROM located ORDER BY device, event_time DESC, temperature DESC, "timestamp" DESC"""
+
+LOCATION_HOUR_RANK_SQL = _LOCATED + """,
+hourly AS (SELECT location, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, avg(temperature) AS avg_temperature
+           FROM located WHERE location IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY hour_start ORDER BY avg_temperature DESC) AS INTEGER) AS rank FROM hourly"""
+
+DEVICE_OFFSET_VS_LOCATION_SQL = _LOCATED + """,
+hourly AS (SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start FROM located WHERE location IS NOT NULL),
+places AS (SELECT location, hour_start, avg(temperature) AS location_avg FROM hourly GROUP BY ALL),
+devices AS (SELECT device, location, hour_start, avg(temperature) AS device_avg FROM hourly GROUP BY ALL)
+SELECT device, hour_start, location, device_avg, location_avg, device_avg - location_avg AS "offset"
+FROM devices JOIN places USING (location, hour_start)"""
+
+DEVICE_TEMPERATURE_TREND_SQL = _LOCATED + """,
+first AS (SELECT DISTINCT ON (message_id) device, event_time, temperature,
+                 epoch_us(event_time - min(event_time) OVER (PARTITION BY device)) / 3.6e9 AS h FROM valid_readings),
+fitted AS (SELECT device, count(*) AS readings, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+                  CASE WHEN min(event_time) < max(event_time) THEN regr_slope(temperature, h) END AS s FROM first GROUP BY device)
+SELECT device, readings, first_event_time, last_event_time, CASE WHEN abs(s) <= 1e-9 THEN 0 ELSE s END AS slope_per_hour,
+       CASE WHEN abs(s) <= 1e-9 THEN 'flat' WHEN s > 0 THEN 'rising' WHEN s < 0 THEN 'falling' END AS trend
+FROM fitted"""
