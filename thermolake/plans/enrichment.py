@@ -131,3 +131,28 @@ WINDOW_TUMBLING_SQL = "WITH " + validate.VALID_READINGS_SQL + """
 SELECT message_id, event_time, to_timestamp((epoch_us(event_time) // 5000000) * 5) AS window_start,
        to_timestamp((epoch_us(event_time) // 5000000) * 5 + 5) AS window_end
 FROM valid_readings"""
+
+WINDOW_SLIDING_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT message_id, event_time, to_timestamp((epoch_us(event_time) // 5000000 - i) * 5) AS window_start,
+       to_timestamp((epoch_us(event_time) // 5000000 - i) * 5 + 60) AS window_end
+FROM valid_readings, range(12) AS r(i)"""
+
+# One row for each reading of each group's list, with its place in the list.
+GROUPED_READINGS_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+spread AS (SELECT location, to_timestamp((epoch_us(event_time) // 5000000 - i) * 5) AS window_start, event_time, device, temperature
+           FROM located, range(12) AS r(i) WHERE location IS NOT NULL)
+SELECT *, row_number() OVER (PARTITION BY location, window_start ORDER BY event_time, device, temperature) - 1 AS place FROM spread"""
+
+LOCATION_TEMPERATURE_ANOMALIES_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+b AS (SELECT *, epoch_us(event_time) // 5000000 AS k FROM located WHERE location IS NOT NULL),
+means AS (SELECT *, avg(temperature) OVER (PARTITION BY location ORDER BY k RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS avg_temperature FROM b)
+SELECT message_id, event_time, device, location, temperature, avg_temperature, temperature - avg_temperature AS deviation
+FROM means WHERE abs(temperature - avg_temperature) > 10"""
+
+# The results table without its random ids, and the day of each row.
+DATED_RESULTS_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+b AS (SELECT *, epoch_us(event_time) // 5000000 AS k FROM located)
+SELECT "timestamp", device, temperature, location, CASE WHEN location IS NOT NULL THEN
+         avg(temperature) OVER (PARTITION BY location ORDER BY k RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+       END AS avg_temperature_of_the_last_minute_by_location, event_time::DATE AS event_date
+FROM b"""

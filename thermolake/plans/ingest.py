@@ -170,3 +170,18 @@ WHERE temperature < -40 OR temperature > 85"""
 
 JOIN_DEVICE_LOCATION_SQL = "WITH " + validate.VALID_READINGS_SQL + """
 SELECT message_id, event_time, device, location FROM located"""
+
+DEVICE_LOOKUP_CHECK_SQL = """
+SELECT device, 'duplicate_device' AS issue, count(*) AS copies FROM device_locations GROUP BY device HAVING count(*) > 1
+UNION ALL SELECT device, 'null_location', 1 FROM device_locations WHERE location IS NULL"""
+
+CONFORM_TO_TABLE_SCHEMA_SQL = """
+SELECT NULL::VARCHAR AS uuid, "timestamp", device, temperature, NULL::VARCHAR AS location,
+       NULL::DOUBLE AS avg_temperature_of_the_last_minute_by_location
+FROM sensor_readings WHERE device IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL"""
+
+PAYLOAD_SHAPE_PROFILE_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT event_time::DATE AS day, count(*) AS messages, count(*) FILTER (contains(value, chr(10))) AS multi_line,
+       count(*) FILTER (t_temp IN ('BIGINT', 'UBIGINT')) AS integer_temperature,
+       count(*) FILTER (len(list_filter(json_keys(j), lambda k: k NOT IN ('timestamp', 'device', 'temperature'))) > 0) AS extra_keys
+FROM (SELECT event_time, value, j, reject_reason, json_type(j, '$.temperature') AS t_temp FROM checked) WHERE reject_reason IS NULL GROUP BY ALL"""

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from thermolake import schemas
 from thermolake.functions.ids import random_uuid
@@ -146,68 +146,89 @@ def trace_tap_log(spark: SparkSession, root: str) -> DataFrame:
 
 # Streaming jobs --------------------------------------------------------
 
-def _message_stream(spark: SparkSession, root: str) -> DataFrame:
-    return sources.message_stream(spark, root, file_glob=f"{tables.MESSAGES}.parquet")
+def _message_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    return sources.message_stream(spark, tables.table_path(root, tables.MESSAGES), files_per_batch)
 
 
-def source_message_stream(spark: SparkSession, root: str) -> DataFrame:
+def source_message_stream(spark: SparkSession, root: str, files_per_batch: int = sources.FILES_PER_BATCH) -> DataFrame:
     """Land the message stream unparsed; return the landing table."""
     base = run_dir(spark, "landing")
-    runner.run_available(landing.land_messages(_message_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
+    runner.run_available(landing.land_messages(_message_stream(spark, root, files_per_batch), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
 
-def rejects_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
+def rejects_quarantine_stream(spark: SparkSession, root: str, files_per_batch: int = sources.FILES_PER_BATCH) -> DataFrame:
     """Stream rejected messages with their reason into a quarantine table; return it."""
     base = run_dir(spark, "quarantine")
-    runner.run_available(landing.quarantine_rejects(_message_stream(spark, root), f"{base}/table",
+    runner.run_available(landing.quarantine_rejects(_message_stream(spark, root, files_per_batch), f"{base}/table",
                                                     f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table").select("message_id", "event_time", "received_at", "value", "reason")
 
 
-def dedup_messages_stream(spark: SparkSession, root: str) -> DataFrame:
+def dedup_messages_stream(spark: SparkSession, root: str, files_per_batch: int = sources.FILES_PER_BATCH) -> DataFrame:
     """Stream messages with redeliveries dropped; return the de-duplicated table."""
     base = run_dir(spark, "dedup")
-    runner.run_available(landing.dedup_messages(_message_stream(spark, root), f"{base}/table", f"{base}/checkpoint"))
+    runner.run_available(landing.dedup_messages(_message_stream(spark, root, files_per_batch), f"{base}/table", f"{base}/checkpoint"))
     return landing.read_dedup(spark, f"{base}/table")
 
 
-def device_latest_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+def device_latest_state_upsert(spark: SparkSession, root: str, files_per_batch: int = sources.FILES_PER_BATCH) -> DataFrame:
     """Stream messages into a per-device current-state table; return its latest version."""
     base = run_dir(spark, "device_state")
-    writer = landing.upsert_latest_state(_message_stream(spark, root), tables.registry(spark, root),
+    writer = landing.upsert_latest_state(_message_stream(spark, root, files_per_batch), tables.registry(spark, root),
                                          f"{base}/table", f"{base}/checkpoint")
     runner.run_available(writer)
     return landing.read_latest_state(spark, f"{base}/table")
 
 
-def readings_backfill_replay(spark: SparkSession, root: str) -> DataFrame:
+def readings_backfill_replay(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
     """Replay stored readings as timed messages through the live enrichment; return the results.
 
-    The whole table is delivered in the first micro-batch, so no reading
-    is late.  Then two far-future marker messages (rejected as malformed,
-    never written) are delivered in two further runs of the same query,
-    restarted on its checkpoint: the first moves the watermark past every
+    The readings are delivered in order of time, ``hours`` of them in each
+    run of the query, which resumes from its checkpoint.  So no reading is
+    late, and only one such stretch is in the query's state at once.  Then two
+    far-future marker messages (rejected as malformed, never written) are
+    delivered in two further runs: the first moves the watermark past every
     window, the second lets the query close them.  Unsendable readings go
     to a rejects folder.
     """
     base = run_dir(spark, "replay")
-    stored = tables.stored_readings(spark, root)
-    ingest.replay_rejects(stored).write.parquet(f"{base}/rejects")
-    msgs = ingest.encode_json_messages(spark, root).withColumn("received_at", F.col("event_time"))
-    msgs.write.parquet(f"{base}/input/part=0")
+    ingest.replay_rejects(tables.stored_readings(spark, root)).write.parquet(f"{base}/rejects")
+    stretch = F.floor(F.unix_micros("event_time") / F.lit(hours * 3_600_000_000)).cast("long")
+    # Stored by stretch, so that each delivery reads its own rows only.
+    messages = ingest.encode_json_messages(spark, root).withColumn("received_at", F.col("event_time"))
+    messages.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{base}/messages")
+    staged = spark.read.schema(StructType([*messages.schema.fields, StructField("stretch", LongType())])).parquet(f"{base}/messages")
     registry = tables.registry(spark, root)
 
-    def run() -> None:
+    def deliver(rows: DataFrame, name: str) -> None:
+        rows.write.parquet(f"{base}/input/part={name}")
         stream = (spark.readStream.schema(schemas.MESSAGE_LOG).option("recursiveFileLookup", "true")
                   .parquet(f"{base}/input"))
         results = live.enrich_stream(stream, registry)
         runner.run_available(live.write_results(results, f"{base}/results", f"{base}/checkpoint"))
 
-    run()
+    for row in staged.select("stretch").distinct().sort("stretch").toLocalIterator():
+        deliver(staged.where(F.col("stretch") == row["stretch"]).drop("stretch"), str(row["stretch"]))
     far = spark.sql("SELECT CAST(NULL AS STRING) AS message_id, TIMESTAMP'9999-01-01 00:00:00' AS event_time, "
                     "CAST(NULL AS STRING) AS value, TIMESTAMP'9999-01-01 00:00:00' AS received_at")
-    for marker in (1, 2):
-        far.coalesce(1).write.parquet(f"{base}/input/part={marker}")
-        run()
-    return spark.read.parquet(f"{base}/results")
+    for marker in ("end-1", "end-2"):
+        deliver(far.coalesce(1), marker)
+    return spark.read.schema(schemas.RESULT).parquet(f"{base}/results")
+
+
+# DuckDB references for the tables that streams leave behind.
+SOURCE_MESSAGE_STREAM_SQL = "SELECT message_id, event_time, value FROM sensor_messages"
+
+REJECTS_QUARANTINE_STREAM_SQL = "WITH " + validate.VALID_READINGS_SQL + """
+SELECT message_id, event_time, received_at, value, reject_reason AS reason FROM checked WHERE reject_reason IS NOT NULL"""
+
+DEDUP_MESSAGES_STREAM_SQL = """
+SELECT DISTINCT ON (message_id) message_id, event_time, received_at, value FROM sensor_messages ORDER BY message_id, received_at"""
+
+WINDOW_FILE_MANIFEST_SQL = """
+WITH w AS (SELECT to_timestamp(epoch_us(event_time) // 10000000 * 10) AS window_start, count(*) AS messages
+           FROM sensor_messages WHERE event_time IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, 0::INTEGER AS shard, messages,
+       strftime(window_start, 'raw-%H:%M:%S-') || strftime(window_start + INTERVAL 10 SECOND, '%H:%M:%S-0-of-1') AS label
+FROM w"""

@@ -170,3 +170,10 @@ hourly AS (SELECT *, unnest(generate_series(time_bucket(INTERVAL 1 HOUR, since),
 parts AS (SELECT *, epoch_us(least(until, hour_start + INTERVAL 1 HOUR) - greatest(since, hour_start)) / 1e6 AS s FROM hourly)
 SELECT device, hour_start, sum(s) AS covered_seconds, sum(s * temperature) / sum(s) AS twa_temperature
 FROM parts WHERE s > 0 GROUP BY ALL"""
+
+DEVICE_MINUTE_RESAMPLE_SQL = _ORDERED + """,
+minutes AS (SELECT device, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute, arg_max(temperature, (event_time, message_id)) AS temperature
+            FROM first GROUP BY ALL),
+every AS (SELECT device, unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute_start FROM minutes GROUP BY device)
+SELECT e.device, minute_start, temperature, minute <> minute_start AS filled
+FROM every e ASOF JOIN minutes m ON e.device = m.device AND minute_start >= minute"""

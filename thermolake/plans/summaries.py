@@ -300,3 +300,7 @@ fitted AS (SELECT device, count(*) AS readings, min(event_time) AS first_event_t
 SELECT device, readings, first_event_time, last_event_time, CASE WHEN abs(s) <= 1e-9 THEN 0 ELSE s END AS slope_per_hour,
        CASE WHEN abs(s) <= 1e-9 THEN 'flat' WHEN s > 0 THEN 'rising' WHEN s < 0 THEN 'falling' END AS trend
 FROM fitted"""
+
+HEAVY_HITTER_DEVICES_SQL = _LOCATED + """
+SELECT device, count(*) AS messages_approx, count(*) / (SELECT count(*) FROM valid_readings) AS share_approx
+FROM valid_readings GROUP BY device HAVING share_approx >= 0.0095"""

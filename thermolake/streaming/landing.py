@@ -99,19 +99,16 @@ def _batch_upsert(path: str, registry: DataFrame):
                   .groupBy("device")
                   .agg(F.max_by(F.struct(*STATE_ORDER), F.struct(*STATE_ORDER)).alias("s"))
                   .select("device", "s.*"))
-        prior = None
+        merged = newest
         if _exists(spark, path):
-            table = spark.read.parquet(path)
-            earlier = table.where(F.col("version") < batch_id)
-            last = earlier.agg(F.max("version")).first()[0]
-            if last is not None:
-                prior = earlier.where(F.col("version") == last).select("device", *STATE_ORDER)
-        merged = newest if prior is None else newest.unionByName(prior)
+            earlier = spark.read.parquet(path).where((F.col("slot") != batch_id % 2) & (F.col("version") < batch_id))
+            merged = newest.unionByName(earlier.select("device", *STATE_ORDER))
         best = Window.partitionBy("device").orderBy(*[F.desc(c) for c in STATE_ORDER])
         state = (merged.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r"))
-        located = lookup.attach_location(state, registry).withColumn("version", F.lit(batch_id))
+        located = (lookup.attach_location(state, registry)
+                   .withColumn("version", F.lit(batch_id)).withColumn("slot", F.lit(batch_id % 2)))
         (located.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(path))
+         .partitionBy("slot").parquet(path))
     return process
 
 
@@ -120,8 +117,10 @@ def upsert_latest_state(stream: DataFrame, registry: DataFrame, path: str, check
     (ties: greater temperature, then greater timestamp) and its location.
 
     Each batch writes a full new version of the state (one row per
-    device) from the previous version and the batch's newest readings;
-    replaying a batch rewrites the same version.
+    device) from the previous version and the batch's newest readings.
+    Versions take turns in two slots, so readers keep the last complete
+    one while the next is written, and older ones make room.  Replaying
+    a batch rewrites the same version.
     """
     return (stream.writeStream.foreachBatch(_batch_upsert(path, registry))
             .option("checkpointLocation", checkpoint))

@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from thermolake import schemas
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Envelopes (message_id, event_time, value, received_at) streamed from Parquet files in ``folder``."""
-    reader = spark.readStream.schema(schemas.MESSAGE_LOG)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+#: Files that one micro-batch reads at most; older files come first.
+FILES_PER_BATCH = 1000
+
+
+def message_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Envelopes (message_id, event_time, value, received_at) streamed from the Parquet table at ``path``."""
+    return spark.readStream.schema(schemas.MESSAGE_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
