@@ -19,9 +19,9 @@ from thermolake.plans import enrichment
 from thermolake.sources import tables
 
 
-def located_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+def located_with_watermark(spark: SparkSession, root: str, delay: float = arrival.WATERMARK_DELAY) -> DataFrame:
     """Valid readings with received_at, arrival watermark and location."""
-    msgs = arrival.with_arrival_watermark(tables.messages(spark, root))
+    msgs = arrival.with_arrival_watermark(tables.messages(spark, root), delay)
     valid = validate.valid_readings(msgs, keep=("received_at", "watermark"))
     return lookup.attach_location(valid, tables.registry(spark, root))
 
@@ -88,3 +88,36 @@ def location_alerts_stream(spark: SparkSession, root: str, threshold: float = 35
             .groupBy("location", "minute_start")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature"))
             .where(F.col("avg_temperature") > F.lit(threshold)))
+
+#: Watermark delays to compare, in seconds.
+DELAYS = (0, 5, 30, 60, 300, 1800, 3600)
+
+
+def watermark_delay_tradeoff(spark: SparkSession, root: str, delays: tuple[int, ...] = DELAYS, size: float = 60, slide: float = 5) -> DataFrame:
+    """For each watermark delay: late readings, readings left without a mean, and the error of the streamed means.
+
+    All delays are judged in one pass.  Readings are first summed by location,
+    bucket and watermark; each sum then counts in a window for those delays
+    under which it came in time.  Errors weigh by reading.
+    """
+    rows = windows.with_bucket_end(located_with_watermark(spark, root, delay=0), slide)
+    parts = windows.expand_partials(windows.slide_partials(rows, extra_keys=("watermark",), drop_null_location=False), size, slide)
+    own = F.col("bucket_end") == F.col("window_end")
+
+    def judged(delay: int) -> F.Column:
+        timely = F.col("watermark").isNull() | (shift("watermark", -delay) < F.col("window_end"))
+        mean = F.sum(F.when(timely, F.col("temp_sum"))) / F.sum(F.when(timely, F.col("readings")))
+        return F.struct(F.lit(delay).alias("delay_seconds"), mean.alias("streamed"),
+                        F.coalesce(F.sum(F.when(own & ~timely, F.col("readings"))), F.lit(0)).alias("late"))
+
+    means = (parts.groupBy("location", "window_end")
+             .agg(F.sum(F.when(own, F.col("readings"))).alias("n"), (F.sum("temp_sum") / F.sum("readings")).alias("full"),
+                  F.array(*map(judged, delays)).alias("judged"))
+             .where("n > 0").select("location", "n", "full", F.inline("judged")))
+    error = F.abs(F.col("full") - F.col("streamed"))
+    known = F.when(F.col("location").isNotNull(), F.when(error < 1e-9, 0.0).otherwise(error))
+    return (means.withColumn("error", known).groupBy("delay_seconds")
+            .agg(F.sum("n").alias("readings"), F.sum("late").alias("late_readings"),
+                 F.coalesce(F.sum(F.when(F.col("location").isNotNull() & F.col("streamed").isNull(), F.col("n"))), F.lit(0)).alias("missing_means"),
+                 (F.sum(F.col("error") * F.col("n")) / F.sum(F.when(F.col("error").isNotNull(), F.col("n")))).alias("mean_abs_error"),
+                 F.max("error").alias("max_abs_error")))

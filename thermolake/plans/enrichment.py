@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from thermolake import schemas
 from thermolake.functions.ids import random_uuid
 from thermolake.operators import lookup, validate, windows
+from thermolake.session import run_dir, stored
 
 WINDOW_SIZE = 60
 WINDOW_SLIDE = 5
@@ -63,6 +64,11 @@ def _located(spark, root: str) -> DataFrame:
     return lookup.attach_location(valid, tables.registry(spark, root))
 
 
+def _staged(spark, root: str) -> DataFrame:
+    """The located readings, parsed once and stored: a window join reads them for its rows and for its means."""
+    return stored(_located(spark, root), run_dir(spark, "located"))
+
+
 def enriched_readings(spark, root: str) -> DataFrame:
     """The enrichment over the whole stored message table, in the results-table schema."""
     from thermolake.sources import tables
@@ -71,19 +77,19 @@ def enriched_readings(spark, root: str) -> DataFrame:
 
 def join_window_average(spark, root: str, size: float = WINDOW_SIZE, slide: float = WINDOW_SLIDE) -> DataFrame:
     """Each valid delivery with its location's mean from the window ending at its bucket end."""
-    df = windows.with_window_mean(_located(spark, root), size, slide)
+    df = windows.with_window_mean(_staged(spark, root), size, slide)
     return df.select("message_id", "event_time", "location", "window_end", "avg_temperature")
 
 
 def location_half_day_mean(spark, root: str) -> DataFrame:
     """The same window join at 12-hour windows sliding hourly."""
-    df = windows.with_window_mean(_located(spark, root), 12 * 3600, 3600)
+    df = windows.with_window_mean(_staged(spark, root), 12 * 3600, 3600)
     return df.select("message_id", "event_time", "location", "avg_temperature")
 
 
 def location_temperature_anomalies(spark, root: str, threshold: float = 10.0) -> DataFrame:
     """Readings more than ``threshold`` degrees from their location's last-minute mean."""
-    df = windows.with_window_mean(_located(spark, root), WINDOW_SIZE, WINDOW_SLIDE)
+    df = windows.with_window_mean(_staged(spark, root), WINDOW_SIZE, WINDOW_SLIDE)
     dev = F.col("temperature") - F.col("avg_temperature")
     return (df.where(F.col("location").isNotNull() & (F.abs(dev) > F.lit(threshold)))
             .select("message_id", "event_time", "device", "location", "temperature", "avg_temperature",

@@ -4,7 +4,7 @@ schema conformance, export as messages and registry checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolake import schemas
@@ -76,14 +76,18 @@ def encode_json_messages(spark: SparkSession, root: str) -> DataFrame:
                            value.alias("value"))
 
 
-def replay_rejects(readings: DataFrame) -> DataFrame:
-    """Stored readings that cannot be sent as messages, with the reason."""
-    reason = (F.when(F.col("event_time").isNull(), F.lit("missing_event_time"))
+def unsendable() -> Column:
+    """Why a stored reading can't be sent as a message; NULL if it can."""
+    return (F.when(F.col("event_time").isNull(), F.lit("missing_event_time"))
               .when(F.col("device").isNull(), F.lit("missing_device"))
               .when(F.col("temperature").isNull(), F.lit("missing_temperature"))
               .when(F.isnan("temperature") | (F.abs("temperature") == F.lit(float("inf"))),
                     F.lit("non_finite_temperature")))
-    return readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def replay_rejects(readings: DataFrame) -> DataFrame:
+    """Stored readings that cannot be sent as messages, with the reason."""
+    return readings.withColumn("reason", unsendable()).where(F.col("reason").isNotNull())
 
 
 def payload_shape_profile(spark: SparkSession, root: str) -> DataFrame:

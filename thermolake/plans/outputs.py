@@ -7,19 +7,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from thermolake import schemas
-from thermolake.functions.ids import random_uuid
+from thermolake.functions.ids import random_uuid, uuid_from_text
 from thermolake.functions.time import utc_date
 from thermolake.operators import cleaning, lookup, validate, windows
-from thermolake.plans import enrichment, ingest
+from thermolake.plans import enrichment, ingest, sequences
 from thermolake.session import run_dir, stored
-from thermolake.sinks import archive, tables as sink_tables, trace
+from thermolake.sinks import archive, retention, tables as sink_tables, trace
 from thermolake.sources import tables
 from thermolake.streaming import enrichment as live, landing, runner, sources
+from thermolake.streaming.results import LiveResults
 
 ARCHIVE_WINDOW = 10
 ARCHIVE_SHARDS = 1
@@ -144,6 +145,76 @@ def trace_tap_log(spark: SparkSession, root: str) -> DataFrame:
     return staged.select("uuid", "event_time", trace.trace_line().alias("line"))
 
 
+def readings_retention_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the newest day of the stored readings in full, and older ones as hourly summaries per device; return the table."""
+    folder, name = run_dir(spark, "retention"), _table_name("readings")
+    retention.publish(retention.with_extremes(tables.stored_readings(spark, root)), name, folder)
+    retention.thin(spark, name, folder)
+    return spark.table(name)
+
+
+def history_live_cutover(spark: SparkSession, root: str) -> DataFrame:
+    """One new results table for the stored readings and the live log; return it."""
+    name, folder = _table_name("joined"), run_dir(spark, "cutover")
+    cut_over(spark, root, name, folder)
+    return spark.table(name)
+
+
+def cut_over(spark: SparkSession, root: str, name: str, folder: str) -> DataFrame:
+    """Append to the table ``name`` what it lacks of the stored and the live readings; return what was left out, with the reason.
+
+    A stored reading that also came live counts once, as live.  Means cover both
+    sources.  Ids follow from the rows, so a second run adds nothing.
+    """
+    registry, work = tables.registry(spark, root), f"{folder}/{uuid.uuid4().hex}"
+    lookup.assert_registry_fit(registry)
+    fields, reason = ["event_time", "timestamp", "device", "temperature"], F.col(validate.REASON)
+    checked = stored(validate.validate_readings(tables.messages(spark, root), keep=("received_at",)), f"{work}/checked")
+    # Exact copies of a delivery are told apart by number.
+    copy = F.row_number().over(Window.partitionBy("message_id", "received_at").orderBy(*fields))
+    sent = checked.where(reason.isNull()).select(
+        F.lit("live").alias("source"), F.concat_ws("|", "message_id", F.unix_micros("received_at"), copy).alias("key"), *fields)
+    also_live = sent.select(*fields).distinct().withColumn("live", F.lit(True))
+    unusable = (F.when(F.col("timestamp").isNull(), "missing_timestamp").when(F.col("live"), "delivered_live"))
+    history = stored(tables.stored_readings(spark, root).join(also_live, fields, "left").select(
+        F.lit("stored").alias("source"), F.col("reading_id").cast("string").alias("key"), *fields,
+        F.coalesce(ingest.unsendable(), unusable).alias(validate.REASON)), f"{work}/history")
+    rows = stored(lookup.attach_location(sent.unionByName(history.where(reason.isNull()).drop(validate.REASON)), registry)
+                  .withColumn(schemas.UUID, uuid_from_text(F.concat_ws("|", "source", "key"))), f"{work}/located")
+    sink_tables.create_if_missing(spark, name, schemas.JOINED_RESULT, f"{folder}/results")
+    missing = windows.with_window_mean(rows, mean_col=schemas.AVG_LAST_MINUTE).join(spark.table(name).select(schemas.UUID), schemas.UUID, "left_anti")
+    sink_tables.append(stored(missing, f"{work}/missing"), name, schemas.JOINED_RESULT, f"{folder}/results")
+    rejects = checked.select(F.lit("live").alias("source"), F.col("message_id").alias("key"), reason)
+    return rejects.unionByName(history.select("source", "key", reason)).where(reason.isNotNull())
+
+
+def stuck_probe_means_restatement(spark: SparkSession, root: str, min_run: int = 20) -> DataFrame:
+    """Buckets whose last-minute mean includes readings of stuck probes; the results table gets the means without them."""
+    return restate_trusted(spark, root, min_run)[1]
+
+
+def restate_trusted(spark: SparkSession, root: str, min_run: int = 20) -> tuple[LiveResults, DataFrame]:
+    """(results table, restated means): the enrichment of the whole log, without stuck probes' readings in its means."""
+    registry, base = tables.registry(spark, root), run_dir(spark, "trusted")
+    readings = stored(lookup.attach_location(validate.valid_readings(tables.messages(spark, root), keep=("received_at",)), registry), f"{base}/located")
+    results = LiveResults(spark, base, _table_name("trusted"))
+    results.create(registry)
+    results.load(windows.with_window_mean(readings, mean_col=schemas.AVG_LAST_MINUTE).withColumn(schemas.UUID, random_uuid()))
+    stuck = sequences.stuck_messages(sequences.first_deliveries(readings), min_run).withColumn("stuck", F.lit(True))
+    rows = readings.join(stuck, "message_id", "left").withColumn("stuck", F.coalesce("stuck", F.lit(False)))
+    parts = windows.expand_partials(windows.slide_partials(windows.with_bucket_end(rows), extra_keys=("stuck",)))
+    total = lambda name, when: F.sum(F.when(when, F.col(name)))
+    own, trusted = F.col("bucket_end") == F.col("window_end"), ~F.col("stuck")
+    means = (parts.groupBy("location", F.col("window_end").alias("bucket_end"))
+             .agg(total("readings", own).alias("result_rows"), total("readings", F.col("stuck")).alias("stuck_rows"),
+                  (F.sum("temp_sum") / F.sum("readings")).alias("published_avg"),
+                  (total("temp_sum", trusted) / total("readings", trusted)).alias("trusted_avg"))
+             .where("result_rows > 0 AND stuck_rows > 0"))
+    means = stored(means, f"{base}/means")
+    results.restate(means.withColumnRenamed("trusted_avg", "restated_avg"))
+    return results, means
+
+
 # Streaming jobs --------------------------------------------------------
 
 def _message_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
@@ -232,3 +303,41 @@ WITH w AS (SELECT to_timestamp(epoch_us(event_time) // 10000000 * 10) AS window_
 SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, 0::INTEGER AS shard, messages,
        strftime(window_start, 'raw-%H:%M:%S-') || strftime(window_start + INTERVAL 10 SECOND, '%H:%M:%S-0-of-1') AS label
 FROM w"""
+
+READINGS_RETENTION_TIERS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(event_time::DATE < (SELECT max(event_time)::DATE FROM sensor_readings) AND device IS NOT NULL AND isfinite(temperature), false) AS old
+  FROM sensor_readings
+)
+SELECT reading_id, event_time, "timestamp", device, temperature, 1 AS readings, temperature AS min_temperature, temperature AS max_temperature
+FROM marked WHERE NOT old
+UNION ALL
+SELECT min(reading_id), time_bucket(INTERVAL 1 HOUR, event_time) AS hour, NULL, device, avg(temperature), count(*), min(temperature), max(temperature)
+FROM marked WHERE old GROUP BY device, hour"""
+
+HISTORY_LIVE_CUTOVER_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+both_sources AS (
+  SELECT 'live' AS source, event_time, "timestamp", device, temperature FROM valid_readings
+  UNION ALL
+  SELECT 'stored', event_time, "timestamp", device, temperature
+  FROM sensor_readings ANTI JOIN valid_readings USING (event_time, "timestamp", device, temperature)
+  WHERE event_time IS NOT NULL AND "timestamp" IS NOT NULL AND device IS NOT NULL AND isfinite(temperature)
+),
+b AS (SELECT s.*, location, epoch_us(event_time) // 5000000 AS k FROM both_sources s LEFT JOIN device_locations USING (device))
+SELECT source, event_time, "timestamp", device, temperature, location, CASE WHEN location IS NOT NULL THEN
+         avg(temperature) OVER (PARTITION BY location ORDER BY k RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+       END AS avg_temperature_of_the_last_minute_by_location
+FROM b"""
+
+STUCK_PROBE_MEANS_RESTATEMENT_SQL = "WITH " + validate.VALID_READINGS_SQL + """,
+first AS (SELECT DISTINCT ON (message_id) * FROM valid_readings ORDER BY message_id, received_at),
+steps AS (SELECT *, coalesce(temperature = lag(temperature) OVER own, false) AS same FROM first WINDOW own AS (PARTITION BY device ORDER BY event_time, message_id)),
+runs AS (SELECT *, count(*) FILTER (NOT same) OVER (PARTITION BY device ORDER BY event_time, message_id) AS nr FROM steps),
+stuck AS (SELECT message_id FROM runs QUALIFY count(*) OVER (PARTITION BY device, nr) >= 20),
+spread AS (
+  SELECT location, temperature, k = 0 AS own, message_id IN (FROM stuck) AS stuck, to_timestamp((epoch_us(event_time) // 5000000 + 1 + k) * 5) AS bucket_end
+  FROM located, range(12) AS r(k) WHERE location IS NOT NULL
+)
+SELECT location, bucket_end, count(*) FILTER (own) AS result_rows, count(*) FILTER (stuck) AS stuck_rows,
+       avg(temperature) AS published_avg, avg(temperature) FILTER (NOT stuck) AS trusted_avg
+FROM spread GROUP BY ALL HAVING result_rows > 0 AND stuck_rows > 0"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.time import floor_time, seconds_between, shift, utc_hour, utc_minute
 from thermolake.operators import lookup, sequences, validate
+from thermolake.session import run_dir, stored
 from thermolake.sources import tables
 
 
@@ -45,12 +46,30 @@ def device_sessions(spark: SparkSession, root: str, gap_seconds: float = 300) ->
                     "readings", "avg_temperature"))
 
 
+def first_deliveries(valid: DataFrame) -> DataFrame:
+    """Each message once, as it was first delivered (``received_at``)."""
+    return (valid.groupBy("message_id")
+            .agg(F.min_by(F.struct("device", "event_time", "timestamp", "temperature"), "received_at").alias("r"))
+            .select("message_id", "r.*"))
+
+
+def _with_runs(base: DataFrame) -> DataFrame:
+    """Readings with ``_run``, the start of their run of equal temperatures."""
+    df = sequences.with_neighbour(base, ("temperature",))
+    new = F.col("prev_temperature").isNull() | (F.col("temperature") != F.col("prev_temperature"))
+    return sequences.with_segment_start(df.withColumn("_new", new), "_new", "_run")
+
+
+def stuck_messages(readings: DataFrame, min_run: int = 20) -> DataFrame:
+    """(message_id) of the readings in runs of at least ``min_run`` equal temperatures."""
+    rows = _with_runs(sequences.sequence_base(readings))
+    long = rows.groupBy("device", "_run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_run))
+    return rows.join(long, ["device", "_run"], "left_semi").select("message_id")
+
+
 def stuck_sensors(spark: SparkSession, root: str, min_run: int = 20) -> DataFrame:
     """Runs of at least ``min_run`` consecutive readings with exactly the same temperature."""
-    df = sequences.with_neighbour(_base(spark, root), ("temperature",))
-    new = F.col("prev_temperature").isNull() | (F.col("temperature") != F.col("prev_temperature"))
-    df = sequences.with_segment_start(df.withColumn("_new", new), "_new", "_run")
-    return (df.groupBy("device", "_run")
+    return (_with_runs(_base(spark, root)).groupBy("device", "_run")
             .agg(F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
                  F.count(F.lit(1)).alias("readings"), F.first("temperature").alias("temperature"))
             .where(F.col("readings") >= F.lit(min_run))
@@ -65,10 +84,7 @@ def temperature_excursions(spark: SparkSession, root: str, limit: float = 35.0)
     Of a message delivered several times, the first delivery counts.
     """
     delivered = validate.valid_readings(tables.messages(spark, root), keep=("received_at",))
-    first = (delivered.groupBy("message_id")
-             .agg(F.min_by(F.struct("device", "event_time", "timestamp", "temperature"), "received_at").alias("r"))
-             .select("message_id", "r.*"))
-    df = sequences.with_neighbour(sequences.sequence_base(first), ("temperature",))
+    df = sequences.with_neighbour(sequences.sequence_base(first_deliveries(delivered)), ("temperature",))
     df = sequences.with_neighbour(df, ("event_time",), "next")
     above = F.col("temperature") > F.lit(limit)
     begins = above & (F.col("prev_temperature").isNull() | (F.col("prev_temperature") <= F.lit(limit)))
@@ -83,6 +99,35 @@ def temperature_excursions(spark: SparkSession, root: str, limit: float = 35.0)
                     "readings", "peak_temperature", "degree_minutes"))
 
 
+def location_outages(spark: SparkSession, root: str, silence_seconds: float = 600, share: float = 0.5) -> DataFrame:
+    """Times when at least ``share`` of a location's devices were silent at once, as when a gateway fails.
+
+    A device is silent from ``silence_seconds`` after a reading (or after the
+    log's start) until its next one.  Only the ends of such silences are
+    compared within a location, not its readings.
+    """
+    heard = sequences.with_neighbour(_base(spark, root), ("event_time",), "next").select("device", "event_time", "next_event_time")
+    heard = stored(heard, run_dir(spark, "heard"))
+    span = heard.agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))  # one row
+    devices = lookup.attach_location(heard.groupBy("device").agg(F.min("event_time").alias("first")), tables.registry(spark, root))
+    devices = devices.where(F.col("location").isNotNull())
+    between = heard.crossJoin(F.broadcast(span)).select(
+        "device", shift("event_time", silence_seconds).alias("start"), F.coalesce("next_event_time", "until").alias("end"))
+    silences = between.where("start < end").join(devices.select("device", "location"), "device").select("location", "start", "end")
+    at_first = devices.crossJoin(F.broadcast(span)).select("location", shift("since", silence_seconds).alias("start"), F.col("first").alias("end"))
+    changes = silences.union(at_first.where("start < end")).select("location", F.inline(F.array(
+        F.struct(F.col("start").alias("t"), F.lit(1).alias("change")), F.struct(F.col("end").alias("t"), F.lit(-1).alias("change")))))
+    at_once = Window.partitionBy("location").orderBy("t")
+    levels = (changes.groupBy("location", "t").agg(F.sum("change").alias("change"))
+              .select("location", "t", F.sum("change").over(at_once).alias("silent"), F.lead("t").over(at_once).alias("until"))
+              .join(devices.groupBy("location").agg(F.count(F.lit(1)).alias("devices")), "location"))
+    out = F.col("silent") >= F.col("devices") * share
+    return (levels.withColumn("_nr", F.count(F.when(~out, 1)).over(at_once)).where(out)
+            .groupBy("location", "devices", "_nr")
+            .agg(F.min("t").alias("outage_start"), F.max("until").alias("outage_end"), F.max("silent").alias("peak_silent"))
+            .select("location", "outage_start", "outage_end", "devices", "peak_silent"))
+
+
 def device_ewma_temperature(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average of each device's temperature."""
     df = sequences.with_ewma(_base(spark, root), alpha)
@@ -177,3 +222,22 @@ minutes AS (SELECT device, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute,
 every AS (SELECT device, unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute_start FROM minutes GROUP BY device)
 SELECT e.device, minute_start, temperature, minute <> minute_start AS filled
 FROM every e ASOF JOIN minutes m ON e.device = m.device AND minute_start >= minute"""
+
+# At each moment at which a device may fall silent or speak again, count the silent ones.
+LOCATION_OUTAGES_SQL = _ORDERED + """,
+heard AS (SELECT DISTINCT location, device, event_time FROM located WHERE location IS NOT NULL),
+span AS (SELECT min(event_time) AS since, max(event_time) AS until FROM valid_readings),
+moments AS (
+  SELECT DISTINCT location, unnest([event_time, event_time + INTERVAL 10 MINUTE, since + INTERVAL 10 MINUTE, until]) AS t FROM heard, span
+),
+asked AS (SELECT location, device, t FROM (SELECT DISTINCT location, device FROM heard) JOIN moments USING (location), span WHERE t <= until),
+known AS (SELECT a.location, t, event_time AS latest FROM asked a ASOF LEFT JOIN heard h ON a.device = h.device AND a.t >= h.event_time),
+levels AS (
+  SELECT location, t, count(*) AS devices,
+         count(*) FILTER (t >= since + INTERVAL 10 MINUTE AND (latest IS NULL OR t >= latest + INTERVAL 10 MINUTE)) AS silent
+  FROM known, span GROUP BY location, t
+),
+steps AS (SELECT *, lead(t) OVER (PARTITION BY location ORDER BY t) AS later FROM levels),
+numbered AS (SELECT *, count(*) FILTER (2 * silent < devices) OVER (PARTITION BY location ORDER BY t) AS nr FROM steps)
+SELECT location, min(t) AS outage_start, max(later) AS outage_end, devices, max(silent) AS peak_silent
+FROM numbered WHERE 2 * silent >= devices AND later IS NOT NULL GROUP BY location, devices, nr"""

@@ -58,6 +58,23 @@ def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.max_by("temperature", F.struct("event_time", "temperature")).alias("last_temperature")))
 
 
+def location_baseline_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's hourly mean against the stored history of the same hour of the day, in standard deviations."""
+    current = (located(spark, root).where(F.col("location").isNotNull())
+               .groupBy("location", utc_hour("event_time").alias("hour_start"))
+               .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")))
+    finite = ~F.isnan("temperature") & (F.abs("temperature") < F.lit(float("inf")))
+    history = tables.stored_readings(spark, root).where(F.col("event_time").isNotNull() & F.col("device").isNotNull() & finite)
+    hour = F.pmod(F.floor(F.unix_micros("hour_start") / F.lit(3_600_000_000)), F.lit(24)).alias("_hour")
+    usual = (lookup.attach_location(history, tables.registry(spark, root)).where(F.col("location").isNotNull())
+             .withColumn("hour_start", utc_hour("event_time")).groupBy("location", hour)
+             .agg(F.count(F.lit(1)).alias("baseline_readings"), F.avg("temperature").alias("baseline_avg"),
+                  F.when(F.min("temperature") < F.max("temperature"), F.stddev_samp("temperature")).alias("baseline_stddev")))
+    return (current.withColumn("_hour", hour).join(usual, ["location", "_hour"], "left")
+            .select("location", "hour_start", "readings", "avg_temperature", F.coalesce("baseline_readings", F.lit(0)).alias("baseline_readings"),
+                    "baseline_avg", "baseline_stddev", ((F.col("avg_temperature") - F.col("baseline_avg")) / F.col("baseline_stddev")).alias("score")))
+
+
 def device_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each device's newest valid reading by event time, with its location."""
     v = valid(spark, root)
@@ -304,3 +321,13 @@ FROM fitted"""
 HEAVY_HITTER_DEVICES_SQL = _LOCATED + """
 SELECT device, count(*) AS messages_approx, count(*) / (SELECT count(*) FROM valid_readings) AS share_approx
 FROM valid_readings GROUP BY device HAVING share_approx >= 0.0095"""
+
+LOCATION_BASELINE_DEVIATION_SQL = _LOCATED + """,
+usual AS (SELECT location, hour(event_time) AS h, count(*) AS n, avg(temperature) AS mean,
+                 CASE WHEN min(temperature) < max(temperature) THEN stddev_samp(temperature) END AS spread
+          FROM sensor_readings JOIN device_locations USING (device)
+          WHERE event_time IS NOT NULL AND isfinite(temperature) AND location IS NOT NULL GROUP BY ALL),
+hourly AS (SELECT location, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS readings, avg(temperature) AS avg_temperature
+           FROM located WHERE location IS NOT NULL GROUP BY ALL)
+SELECT c.*, coalesce(n, 0) AS baseline_readings, mean AS baseline_avg, spread AS baseline_stddev, (avg_temperature - mean) / spread AS score
+FROM hourly c LEFT JOIN usual u ON c.location = u.location AND hour(hour_start) = h"""

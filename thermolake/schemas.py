@@ -42,6 +42,10 @@ RESULT = StructType([
     StructField(AVG_LAST_MINUTE, DoubleType()),
 ])
 
+# Results from several sources in one table.
+JOINED_RESULT = StructType([StructField("source", StringType()), RESULT[UUID], StructField("event_time", TimestampType())]
+                           + [field for field in RESULT.fields if field.name != UUID])
+
 # The full-refresh variant of the results table stores the device clock as text.
 RECREATED_RESULT = StructType([
     StructField(UUID, StringType()),

@@ -112,6 +112,10 @@ class LiveResults:
         rows.sparkSession.sql(f"INSERT {'INTO' if append else 'OVERWRITE'} TABLE {self.table} PARTITION (batch = {batch}, hour) "
                               f"SELECT {', '.join(columns)}, hour FROM {{rows}}", rows=rows.withColumn("hour", _hour("event_time")))
 
+    def load(self, rows: DataFrame) -> None:
+        """Fill the table with the enriched rows of a batch job."""
+        self._commit(rows, 0)
+
     # What the tables hold -------------------------------------------------
 
     def landed(self, *kinds: str) -> DataFrame:
@@ -171,9 +175,9 @@ class LiveResults:
 
         Only the partitions that hold such rows are rewritten, so all others keep their files.
         """
-        new = means.select("location", F.col("bucket_end").alias("window_end"), "restated_avg")
-        old = F.col(schemas.AVG_LAST_MINUTE)
-        differs = F.col("restated_avg").isNotNull() & (old.isNull() | (F.abs(old - F.col("restated_avg")) > SAME * F.abs(F.col("restated_avg"))))
+        new = means.select("location", F.col("bucket_end").alias("window_end"), "restated_avg", F.lit(True).alias("named"))
+        old, mean = F.col(schemas.AVG_LAST_MINUTE), F.col("restated_avg")
+        differs = F.col("named").isNotNull() & F.coalesce(F.abs(old - mean) > SAME * F.abs(mean), old.isNotNull() | mean.isNotNull())
         rows = self.results().join(new, ["location", "window_end"], "left").withColumn("changes", differs)
         touched = rows.where("changes").groupBy("batch", "hour").agg(F.count(F.lit(1)).alias("changed"))
         path = f"{self.folder}/restated"
