@@ -52,6 +52,11 @@ def test_several_batches_give_the_whole_result(spark, root, cut_log, job):
     assert_same_rows(getattr(outputs, job)(spark, cut_log, files_per_batch=1), duckdb_result(root, STREAMS[job]))
 
 
+@pytest.mark.parametrize("job", sorted(STREAMS))
+def test_a_log_of_one_file(spark, root, job):
+    assert_same_rows(getattr(outputs, job)(spark, root), duckdb_result(root, STREAMS[job]))
+
+
 def test_restarts_change_nothing(spark, root, cut_log, tmp_path):
     """Each query is stopped after every file, resumes, and finds nothing new at last."""
     registry = tables.registry(spark, root)

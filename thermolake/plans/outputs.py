@@ -218,7 +218,8 @@ def restate_trusted(spark: SparkSession, root: str, min_run: int = 20) -> tuple[
 # Streaming jobs --------------------------------------------------------
 
 def _message_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    return sources.message_stream(spark, tables.table_path(root, tables.MESSAGES), files_per_batch)
+    # As a pattern, the path may also be a single file; a plain stream path must be a folder.
+    return sources.message_stream(spark, tables.table_path(root, f"{{{tables.MESSAGES}}}"), files_per_batch)
 
 
 def source_message_stream(spark: SparkSession, root: str, files_per_batch: int = sources.FILES_PER_BATCH) -> DataFrame:
