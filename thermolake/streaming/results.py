@@ -5,9 +5,9 @@ Two checkpointed queries keep the tables of one live enrichment.
 *   ``land`` parses each message once and files it as ``on_time``, ``late`` or
     ``rejected``.  A reading is late if the window that ends with its 5-second
     bucket had closed when it arrived.
-*   ``publish`` reads what has landed.  When a window closes, its mean is frozen,
-    and the readings of its last bucket are committed to the results table with
-    that mean.  A commit replaces the partitions of its batch, so a batch that is
+*   ``publish`` reads what has landed.  Its state has only sums and counts.  When a
+    window closes, its mean is frozen, and the landed readings of its last bucket
+    are committed to the results table with that mean.  A commit replaces the partitions of its batch, so a batch that is
     written again after a failure leaves the same rows.
 
 ``merge_late`` then adds the late readings that the table lacks, with the frozen
@@ -88,25 +88,33 @@ class LiveResults:
         ``interrupt`` is called with the batch number when a batch is half written; recovery drills raise there.
         """
         stream = self.spark.readStream.schema(LANDED).parquet(f"{self.folder}/landed").withWatermark("event_time", WATERMARK_DELAY)
-        carried = ["uuid", "timestamp", "device", "temperature", "message_id", "event_time", "received_at"]
         # Rejected messages count for the watermark, so they are left out only after it.
-        rows = validate.select_where(stream.withColumn("valid", F.col("kind") != "rejected"), "valid", [*carried, "location", "watermark"])
+        rows = validate.select_where(stream.withColumn("valid", F.col("kind") != "rejected"), "valid", ["event_time", "temperature", "location", "watermark"])
         rows = rows.select("*", F.window("event_time", f"{SIZE} seconds", f"{SLIDE} seconds").alias("w")).where(arrival.counted("w.end"))
-        newest = F.col("event_time") >= shift(F.col("w.end"), -SLIDE)
-        closed = (rows.groupBy("location", "w").agg(F.avg("temperature").alias("mean"), F.collect_list(F.when(newest, F.struct(*carried))).alias("rows"))
-                  .select("location", F.col("w.end").alias("window_end"), F.when(F.col("location").isNotNull(), F.col("mean")).alias("mean"), "rows"))
+        closed = (rows.groupBy("location", "w").agg(F.avg("temperature").alias("mean"))
+                  .select("location", F.col("w.end").alias("window_end"), F.when(F.col("location").isNotNull(), F.col("mean")).alias("mean")))
 
         def commit(batch: DataFrame, number: int) -> None:
             spark, path = batch.sparkSession, f"{self.folder}/windows/batch={number}"
             batch.write.mode("overwrite").parquet(path)
             if interrupt:
                 interrupt(number)
-            found = spark.read.schema(batch.schema).parquet(path).select("location", "window_end", "mean", F.inline("rows"))
-            self._commit(found.withColumnRenamed("mean", schemas.AVG_LAST_MINUTE), number)
+            self._commit(self._readings_of(spark.read.schema(batch.schema).parquet(path)), number)
 
         runner.run_available(closed.writeStream.outputMode("append").foreachBatch(commit)
                              .option("checkpointLocation", f"{self.folder}/publishing"), attempts=attempts)
 
+    def _readings_of(self, closed: DataFrame) -> DataFrame:
+        """The readings of the last bucket of each ``closed`` window, with its mean.
+
+        All that came in time have landed by then, so they needn't wait in the state of the query.
+        """
+        first, last = closed.agg(F.min("window_end"), F.max("window_end")).first()
+        rows = self.landed("on_time").where((F.col("event_time") >= shift(F.lit(first), -SLIDE)) & (F.col("event_time") < F.lit(last)))
+        rows = rows.withColumn("window_end", bucket_end("event_time", SLIDE))
+        means = closed.select(F.col("location").alias("place"), F.col("window_end").alias("end"), F.col("mean").alias(schemas.AVG_LAST_MINUTE))
+        return rows.join(means, F.col("location").eqNullSafe(F.col("place")) & (F.col("window_end") == F.col("end"))).drop("place", "end")
+
     def _commit(self, rows: DataFrame, batch: int, append: bool = False) -> None:
         columns = [f"`{name}`" for name in LIVE_RESULT.names if name not in ("batch", "hour")]
         rows.sparkSession.sql(f"INSERT {'INTO' if append else 'OVERWRITE'} TABLE {self.table} PARTITION (batch = {batch}, hour) "
