@@ -26,15 +26,15 @@ ORDER = ("event_time", "message_id")
 KEYS = ("device", "_chunk")
 
 
-def sequence_base(valid: DataFrame, chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
-    """Distinct deliveries (one row per message_id), hash-partitioned by (device, chunk).
+def sequence_base(valid: DataFrame, chunk_seconds: float = CHUNK_SECONDS, tasks: int | None = None) -> DataFrame:
+    """Distinct deliveries (one row per message_id), hash-partitioned by (device, chunk) over ``tasks`` tasks.
 
     Redeliveries share device and event time, hence the chunk, so the
     de-duplication needs no shuffle of its own.
     """
     rows = (valid.withColumn("_chunk", floor_time("event_time", chunk_seconds))
-            .where(F.col("device").isNotNull() & F.col("_chunk").isNotNull())
-            .repartition(*KEYS))
+            .where(F.col("device").isNotNull() & F.col("_chunk").isNotNull()))
+    rows = rows.repartition(tasks, *KEYS) if tasks else rows.repartition(*KEYS)
     return (rows.groupBy(*KEYS, "message_id")
             .agg(F.first("event_time").alias("event_time"), F.first("temperature").alias("temperature"),
                  F.first("timestamp").alias("timestamp")))

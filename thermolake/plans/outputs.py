@@ -16,7 +16,7 @@ from thermolake.functions.ids import random_uuid, uuid_from_text
 from thermolake.functions.time import utc_date
 from thermolake.operators import cleaning, lookup, validate, windows
 from thermolake.plans import enrichment, ingest, sequences
-from thermolake.session import run_dir, stored
+from thermolake.session import run_dir, stored, tasks_for
 from thermolake.sinks import archive, retention, tables as sink_tables, trace
 from thermolake.sources import tables
 from thermolake.streaming import enrichment as live, landing, runner, sources
@@ -200,7 +200,8 @@ def restate_trusted(spark: SparkSession, root: str, min_run: int = 20) -> tuple[
     results = LiveResults(spark, base, _table_name("trusted"))
     results.create(registry)
     results.load(windows.with_window_mean(readings, mean_col=schemas.AVG_LAST_MINUTE).withColumn(schemas.UUID, random_uuid()))
-    stuck = sequences.stuck_messages(sequences.first_deliveries(readings), min_run).withColumn("stuck", F.lit(True))
+    tasks = tasks_for(readings)
+    stuck = sequences.stuck_messages(sequences.first_deliveries(readings, tasks), min_run, tasks).withColumn("stuck", F.lit(True))
     rows = readings.join(stuck, "message_id", "left").withColumn("stuck", F.coalesce("stuck", F.lit(False)))
     parts = windows.expand_partials(windows.slide_partials(windows.with_bucket_end(rows), extra_keys=("stuck",)))
     total = lambda name, when: F.sum(F.when(when, F.col(name)))

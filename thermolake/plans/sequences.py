@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.time import floor_time, seconds_between, shift, utc_hour, utc_minute
 from thermolake.operators import lookup, sequences, validate
-from thermolake.session import run_dir, stored
+from thermolake.session import run_dir, stored, tasks_for
 from thermolake.sources import tables
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.sequence_base(validate.valid_readings(tables.messages(spark, root)))
+    messages = tables.messages(spark, root)
+    return sequences.sequence_base(validate.valid_readings(messages), tasks=tasks_for(messages))
 
 
 def temperature_spikes(spark: SparkSession, root: str, threshold: float = 20.0) -> DataFrame:
@@ -46,9 +47,10 @@ def device_sessions(spark: SparkSession, root: str, gap_seconds: float = 300) ->
                     "readings", "avg_temperature"))
 
 
-def first_deliveries(valid: DataFrame) -> DataFrame:
-    """Each message once, as it was first delivered (``received_at``)."""
-    return (valid.groupBy("message_id")
+def first_deliveries(valid: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each message once, as it was first delivered (``received_at``); gathered in ``tasks`` tasks."""
+    rows = valid.repartition(tasks, "message_id") if tasks else valid
+    return (rows.groupBy("message_id")
             .agg(F.min_by(F.struct("device", "event_time", "timestamp", "temperature"), "received_at").alias("r"))
             .select("message_id", "r.*"))
 
@@ -60,9 +62,9 @@ def _with_runs(base: DataFrame) -> DataFrame:
     return sequences.with_segment_start(df.withColumn("_new", new), "_new", "_run")
 
 
-def stuck_messages(readings: DataFrame, min_run: int = 20) -> DataFrame:
+def stuck_messages(readings: DataFrame, min_run: int = 20, tasks: int | None = None) -> DataFrame:
     """(message_id) of the readings in runs of at least ``min_run`` equal temperatures."""
-    rows = _with_runs(sequences.sequence_base(readings))
+    rows = _with_runs(sequences.sequence_base(readings, tasks=tasks))
     long = rows.groupBy("device", "_run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(min_run))
     return rows.join(long, ["device", "_run"], "left_semi").select("message_id")
 
@@ -83,8 +85,10 @@ def temperature_excursions(spark: SparkSession, root: str, limit: float = 35.0)
     ``degree_minutes`` weighs each reading's excess by the minutes until the next one.
     Of a message delivered several times, the first delivery counts.
     """
-    delivered = validate.valid_readings(tables.messages(spark, root), keep=("received_at",))
-    df = sequences.with_neighbour(sequences.sequence_base(first_deliveries(delivered)), ("temperature",))
+    messages = tables.messages(spark, root)
+    tasks = tasks_for(messages)
+    delivered = first_deliveries(validate.valid_readings(messages, keep=("received_at",)), tasks)
+    df = sequences.with_neighbour(sequences.sequence_base(delivered, tasks=tasks), ("temperature",))
     df = sequences.with_neighbour(df, ("event_time",), "next")
     above = F.col("temperature") > F.lit(limit)
     begins = above & (F.col("prev_temperature").isNull() | (F.col("prev_temperature") <= F.lit(limit)))
