@@ -1,8 +1,14 @@
-"""Readings are spread over more tasks as they grow."""
+"""Readings are spread over more tasks as they grow, and repeated only within a task."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
 from thermolake import session
+from thermolake.operators import windows
 from thermolake.plans import sequences
 from thermolake.sources import tables
 
@@ -11,3 +17,16 @@ def test_sequences_use_more_tasks_for_more_readings(spark, data_dir, monkeypatch
     root = f"{data_dir}/sf0.001"
     monkeypatch.setattr(session, "TASK_ROWS", 100)
     assert sequences._base(spark, root).rdd.getNumPartitions() == tables.messages(spark, root).count() // 100 + 1
+
+
+@pytest.mark.parametrize("size, slide", [(60, 5), (50, 20)])
+def test_readings_are_repeated_for_their_windows_within_one_task(spark, size, slide):
+    start = datetime(2026, 3, 2, 0, 58)
+    rows = [("hall", start + timedelta(seconds=7 * i), f"d{i % 3}", float(i)) for i in range(40)] + [(None, start, "d", 1.0)]
+    located = spark.createDataFrame(rows, "location string, event_time timestamp, device string, temperature double")
+    found = windows.group_readings(located, size, slide, tasks=16)
+    plain = (windows.sliding(located.where("location is not null"), size, slide).groupBy("location", "window_start", "window_end")
+             .agg(F.sort_array(F.collect_list(F.struct("event_time", "device", "temperature"))).alias("readings")))
+    assert sorted(found.collect()) == sorted(plain.collect())
+    tasks = {(r["window_start"].hour, r["task"]) for r in found.withColumn("task", F.spark_partition_id()).collect()}
+    assert len(tasks) == 2

@@ -129,8 +129,21 @@ def with_window_mean(located: DataFrame, size: float = 60, slide: float = 5,
             .drop("_lkey", "_mean"))
 
 
-def group_readings(located: DataFrame, size: float = 60, slide: float = 5) -> DataFrame:
-    """Per location and sliding window, the list of its readings sorted by time, device, temperature."""
-    rows = sliding(located.where(F.col("location").isNotNull()), size, slide)
-    return (rows.groupBy("location", "window_start", "window_end")
-            .agg(F.sort_array(F.collect_list(F.struct("event_time", "device", "temperature"))).alias("readings")))
+def group_readings(located: DataFrame, size: float = 60, slide: float = 5, tasks: int | None = None) -> DataFrame:
+    """Per location and sliding window, the list of its readings sorted by time, device, temperature.
+
+    Readings move once, to the task that has their location's windows of that
+    stretch of time (or twice, near its end), and are repeated for each window only
+    there.  ``tasks`` says over how many tasks they are spread.
+    """
+    stretch = max(3600, 60 * size)
+    # The windows of a reading start less than ``size`` before it.
+    first, last = floor_time(shift("event_time", -size), stretch), floor_time("event_time", stretch)
+    rows = (located.where(F.col("location").isNotNull())
+            .select("location", "event_time", "device", "temperature", F.explode(F.array_distinct(F.array(first, last))).alias("_stretch")))
+    keys = ("location", "_stretch")
+    rows = sliding(rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys), size, slide)
+    return (rows.where(floor_time("window_start", stretch) == F.col("_stretch"))
+            .groupBy(*keys, "window_start", "window_end")
+            .agg(F.sort_array(F.collect_list(F.struct("event_time", "device", "temperature"))).alias("readings"))
+            .drop("_stretch"))

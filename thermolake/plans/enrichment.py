@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from thermolake import schemas
 from thermolake.functions.ids import random_uuid
 from thermolake.operators import lookup, validate, windows
-from thermolake.session import run_dir, stored
+from thermolake.session import run_dir, stored, tasks_for
 
 WINDOW_SIZE = 60
 WINDOW_SLIDE = 5
@@ -98,7 +98,8 @@ def location_temperature_anomalies(spark, root: str, threshold: float = 10.0) ->
 
 def group_readings_by_location(spark, root: str, size: float = WINDOW_SIZE, slide: float = WINDOW_SLIDE) -> DataFrame:
     """Per location and sliding window, its readings as a sorted list."""
-    return windows.group_readings(_located(spark, root), size, slide)
+    from thermolake.sources import tables
+    return windows.group_readings(_located(spark, root), size, slide, tasks_for(tables.messages(spark, root)))
 
 
 def window_tumbling(spark, root: str, seconds: float = WINDOW_SLIDE) -> DataFrame:
