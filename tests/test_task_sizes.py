@@ -13,10 +13,14 @@ from thermolake.plans import sequences
 from thermolake.sources import tables
 
 
-def test_sequences_use_more_tasks_for_more_readings(spark, data_dir, monkeypatch):
-    root = f"{data_dir}/sf0.001"
+def test_sequences_use_more_tasks_for_more_readings(spark, tmp_path, monkeypatch):
+    payload = F.format_string('{"timestamp": %d, "device": "d%d", "temperature": 20.5}', "id", F.col("id") % 7)
+    (spark.range(1000).select(F.col("id").cast("string").alias("message_id"), F.timestamp_seconds("id").alias("event_time"),
+                              F.timestamp_seconds("id").alias("received_at"), payload.alias("value"))
+     .write.parquet(tables.table_path(str(tmp_path), tables.MESSAGES)))
     monkeypatch.setattr(session, "TASK_ROWS", 100)
-    assert sequences._base(spark, root).rdd.getNumPartitions() == tables.messages(spark, root).count() // 100 + 1
+    rows = sequences._base(spark, str(tmp_path))
+    assert rows.rdd.getNumPartitions() == 11 and rows.count() == 1000
 
 
 @pytest.mark.parametrize("size, slide", [(60, 5), (50, 20)])
