@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermolake import session
+from thermolake.operators import sequences as operators
 from thermolake.operators import windows
 from thermolake.plans import sequences
 from thermolake.sources import tables
@@ -34,3 +35,21 @@ def test_readings_are_repeated_for_their_windows_within_one_task(spark, size, sl
     assert sorted(found.collect()) == sorted(plain.collect())
     tasks = {(r["window_start"].hour, r["task"]) for r in found.withColumn("task", F.spark_partition_id()).collect()}
     assert len(tasks) == 2
+
+
+def test_a_busy_hour_is_cut_without_changing_the_sequences(spark, monkeypatch):
+    start = datetime(2026, 3, 2)
+    # Device "a" sends 2880 readings in two hours, two at each instant; "b" sends 20.
+    rows = ([(f"{i:05}", start + timedelta(seconds=5 * (i // 2)), i, "a", float(i // 7)) for i in range(2880)]
+            + [(f"b{i}", start + timedelta(minutes=5 * i), i, "b", 1.0) for i in range(20)])
+    valid = spark.createDataFrame(rows, "message_id string, event_time timestamp, timestamp long, device string, temperature double")
+
+    def neighbours():
+        found = operators.with_neighbour(operators.sequence_base(valid, tasks=8), ("temperature",))
+        return sorted(found.select("device", "message_id", "prev_temperature").collect(), key=lambda r: r[:2])
+
+    whole = neighbours()
+    monkeypatch.setattr(operators, "CHUNK_ROWS", 100)
+    assert neighbours() == whole
+    sizes = operators.sequence_base(valid, tasks=8).groupBy("device", "_chunk").count().collect()
+    assert max(r["count"] for r in sizes) <= 100 and len([r for r in sizes if r["device"] == "b"]) == 2

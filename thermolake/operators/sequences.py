@@ -9,6 +9,8 @@ and a small per-chunk summary carries what crosses a chunk boundary
 (the last reading, the current run or session start, the smoothing
 state).  A hot device is thus spread over as many tasks as it has
 chunks, and the readings are shuffled exactly once, by (device, chunk).
+Where a device sends very many readings in one chunk, that chunk is cut
+into shorter ones, so none outgrows a task as the log grows.
 """
 
 from __future__ import annotations
@@ -19,21 +21,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermolake.functions.time import floor_time
+from thermolake.functions.time import MICROS, floor_time
 
 CHUNK_SECONDS = 3600
+#: Readings of a chunk, if they come evenly, beyond which it is cut.
+CHUNK_ROWS = 20_000
 ORDER = ("event_time", "message_id")
 KEYS = ("device", "_chunk")
 
 
+def _with_chunk(valid: DataFrame, chunk_seconds: float) -> DataFrame:
+    """Readings with ``_chunk``, the start of the time chunk of their device that they are in."""
+    rows = (valid.withColumn("_chunk", floor_time("event_time", chunk_seconds))
+            .where(F.col("device").isNotNull() & F.col("_chunk").isNotNull()))
+    # At most one row for every CHUNK_ROWS readings, hence small enough to broadcast.
+    busy = (rows.groupBy(*KEYS).agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("_parts")).where("_parts > 1"))
+    step, start = int(round(chunk_seconds * MICROS)), F.unix_micros("_chunk")
+    part = F.floor((F.unix_micros("event_time") - start) * F.col("_parts") / step)
+    cut = F.timestamp_micros((start + part * F.floor(F.lit(step) / F.col("_parts"))).cast("long"))
+    return rows.join(F.broadcast(busy), list(KEYS), "left").withColumn("_chunk", F.coalesce(cut, "_chunk")).drop("_parts")
+
+
 def sequence_base(valid: DataFrame, chunk_seconds: float = CHUNK_SECONDS, tasks: int | None = None) -> DataFrame:
     """Distinct deliveries (one row per message_id), hash-partitioned by (device, chunk) over ``tasks`` tasks.
 
     Redeliveries share device and event time, hence the chunk, so the
-    de-duplication needs no shuffle of its own.
+    de-duplication needs no shuffle of its own.  ``valid`` is read several
+    times, so it had better be stored.
     """
-    rows = (valid.withColumn("_chunk", floor_time("event_time", chunk_seconds))
-            .where(F.col("device").isNotNull() & F.col("_chunk").isNotNull()))
+    rows = _with_chunk(valid, chunk_seconds)
     rows = rows.repartition(tasks, *KEYS) if tasks else rows.repartition(*KEYS)
     return (rows.groupBy(*KEYS, "message_id")
             .agg(F.first("event_time").alias("event_time"), F.first("temperature").alias("temperature"),

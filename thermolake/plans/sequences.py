@@ -14,8 +14,9 @@ from thermolake.sources import tables
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    messages = tables.messages(spark, root)
-    return sequences.sequence_base(validate.valid_readings(messages), tasks=tasks_for(messages))
+    # Stored, so that payloads are parsed once however often the sequences are read.
+    valid = stored(validate.valid_readings(tables.messages(spark, root)), run_dir(spark, "sequences"))
+    return sequences.sequence_base(valid, tasks=tasks_for(valid))
 
 
 def temperature_spikes(spark: SparkSession, root: str, threshold: float = 20.0) -> DataFrame:
@@ -87,7 +88,7 @@ def temperature_excursions(spark: SparkSession, root: str, limit: float = 35.0)
     """
     messages = tables.messages(spark, root)
     tasks = tasks_for(messages)
-    delivered = first_deliveries(validate.valid_readings(messages, keep=("received_at",)), tasks)
+    delivered = stored(first_deliveries(validate.valid_readings(messages, keep=("received_at",)), tasks), run_dir(spark, "delivered"))
     df = sequences.with_neighbour(sequences.sequence_base(delivered, tasks=tasks), ("temperature",))
     df = sequences.with_neighbour(df, ("event_time",), "next")
     above = F.col("temperature") > F.lit(limit)
