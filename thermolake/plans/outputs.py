@@ -201,7 +201,8 @@ def restate_trusted(spark: SparkSession, root: str, min_run: int = 20) -> tuple[
     results.create(registry)
     results.load(windows.with_window_mean(readings, mean_col=schemas.AVG_LAST_MINUTE).withColumn(schemas.UUID, random_uuid()))
     tasks = tasks_for(readings)
-    stuck = sequences.stuck_messages(sequences.first_deliveries(readings, tasks), min_run, tasks).withColumn("stuck", F.lit(True))
+    delivered = stored(sequences.first_deliveries(readings, tasks), f"{base}/delivered")
+    stuck = sequences.stuck_messages(delivered, min_run, tasks).withColumn("stuck", F.lit(True))
     rows = readings.join(stuck, "message_id", "left").withColumn("stuck", F.coalesce("stuck", F.lit(False)))
     parts = windows.expand_partials(windows.slide_partials(windows.with_bucket_end(rows), extra_keys=("stuck",)))
     total = lambda name, when: F.sum(F.when(when, F.col(name)))
