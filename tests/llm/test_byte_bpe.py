@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -56,3 +57,13 @@ def test_empty_table_and_taken_name(spark, tokens):
     assert byte_bpe.decode(encoded, tokens).count() == 0
     with pytest.raises(ValueError):
         byte_bpe.encode(encoded, tokens)
+
+
+def test_remembered_pre_tokens_take_little_memory(tokens):
+    encoder = byte_bpe.Encoder(tokens)
+    text = " ".join(f"{i * 7919:09}" for i in range(100_000))
+    tracemalloc.start()
+    encoder.encode(text)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(encoder) > 99_000 and held < 220 * len(encoder)

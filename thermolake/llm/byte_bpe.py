@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from thermolake.llm.words import column
 
 # No two alternatives but the apostrophe's start alike, so words come first for speed.
 SPLIT = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Resolved pre-tokens that a task remembers before it starts afresh.
+#: Resolved pre-tokens that a task remembers before it starts afresh, in about 140 MB.
 REMEMBERED = 1_000_000
 #: Token ids in an output batch.
 BATCH = 2_000_000
@@ -95,7 +95,7 @@ class PerfectHash:
 
 
 class Encoder(dict):
-    """Token ids by pre-token; missing ones are resolved and remembered."""
+    """Token ids by pre-token, as packed 32-bit integers; missing ones are resolved and remembered."""
 
     def __init__(self, tokens: list[bytes]):
         super().__init__()
@@ -105,10 +105,10 @@ class Encoder(dict):
         self.bytes = [self.ranks[bytes((b,))] for b in range(256)]
         self.pairs = [self.ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)]
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         key = word.encode()
         i = self.find(key)
-        ids = [i] if self.tokens[i] == key else self.merge(key)
+        ids = array("i", (i,) if self.tokens[i] == key else self.merge(key)).tobytes()
         self[word] = ids
         return ids
 
@@ -149,10 +149,10 @@ class Encoder(dict):
             i = end[i]
         return out
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), dtype=np.int32)
 
 
 _encoder: list = []  # a worker process builds its encoder once
@@ -191,7 +191,7 @@ def encode(docs: DataFrame, tokens: list[bytes], text: str = "text", out: str =
                 return _with_column(batch.slice(start, upto - start), out, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
 
             for i in range(len(texts)):
-                own = np.array(encoder.encode(texts[i].as_py() or ""), dtype=np.int32)
+                own = encoder.encode(texts[i].as_py() or "")
                 ids.append(own)
                 sizes.append(len(own))
                 if sum(sizes) >= BATCH if len(own) > 10_000 or i % 500 == 499 else False:
