@@ -53,3 +53,16 @@ def test_a_busy_hour_is_cut_without_changing_the_sequences(spark, monkeypatch):
     assert neighbours() == whole
     sizes = operators.sequence_base(valid, tasks=8).groupBy("device", "_chunk").count().collect()
     assert max(r["count"] for r in sizes) <= 100 and len([r for r in sizes if r["device"] == "b"]) == 2
+
+
+@pytest.mark.parametrize("size, slide", [(60, 5), (7200, 3600)])
+def test_means_of_windows_across_hours_do_not_repeat_the_sums_for_every_window(spark, size, slide):
+    start, step = datetime(2026, 3, 2, 0, 58), timedelta(seconds=slide * 1.4)
+    rows = [(place, start + i * step, float(i * i % 17)) for i in range(90) for place in ("hall", "yard")[:1 + i % 2]]
+    located = spark.createDataFrame(rows, "location string, event_time timestamp, temperature double")
+    found = windows.with_window_mean(located, size, slide)
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == len(rows)
+    for r in found.collect():
+        held = [t for place, at, t in rows if place == r["location"] and r["window_end"] - timedelta(seconds=size) <= at < r["window_end"]]
+        assert abs(r["avg_temperature"] - sum(held) / len(held)) < 1e-9

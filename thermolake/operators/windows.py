@@ -12,7 +12,7 @@ partials busier, not bigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.functions.time import bucket_end, floor_time, shift
@@ -81,6 +81,22 @@ def window_means(partials_expanded: DataFrame) -> DataFrame:
                     (F.col("_sum") / F.col("readings")).alias("avg_temperature")))
 
 
+def own_window_means(partials: DataFrame, key: str, size: float = 60, slide: float = 5) -> DataFrame:
+    """(key, bucket_end, _mean): for each bucket with readings, the mean of the window that ends with it.
+
+    ``partials`` has one row per key and bucket.  Each goes to the task that has its
+    key's windows of that stretch of time (or to two, near its end), rather than to
+    every window that holds it.
+    """
+    _check(size, slide)
+    stretch, reach = max(3600, 60 * size), int(round((size - slide) * 1_000_000))
+    first, last = floor_time("bucket_end", stretch), floor_time(shift("bucket_end", size - slide), stretch)
+    rows = partials.select("*", F.explode(F.array_distinct(F.array(first, last))).alias("_stretch"))
+    held = Window.partitionBy(key, "_stretch").orderBy(F.unix_micros("bucket_end")).rangeBetween(-reach, 0)
+    return (rows.withColumn("_mean", F.sum("temp_sum").over(held) / F.sum("readings").over(held))
+            .where(floor_time("bucket_end", stretch) == F.col("_stretch")).select(key, "bucket_end", "_mean"))
+
+
 def with_bucket_end(located: DataFrame, slide: float = 5) -> DataFrame:
     return located.withColumn("bucket_end", bucket_end("event_time", slide))
 
@@ -117,12 +133,14 @@ def with_window_mean(located: DataFrame, size: float = 60, slide: float = 5,
     keys = (watermark_col,) if watermark_col else ()
     partials = (rows.groupBy("_lkey", "bucket_end", *keys)
                 .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temp_sum")))
-    expanded = expand_partials(partials, size, slide)
     if watermark_col:
-        expanded = expanded.where(F.col(watermark_col).isNull() | (F.col(watermark_col) < F.col("window_end")))
-    means = (expanded.groupBy("_lkey", "window_end")
-             .agg((F.sum("temp_sum") / F.sum("readings")).alias("_mean"))
-             .withColumnRenamed("window_end", "bucket_end"))
+        # Whether a partial counts differs from window to window.
+        expanded = expand_partials(partials, size, slide)
+        means = (expanded.where(F.col(watermark_col).isNull() | (F.col(watermark_col) < F.col("window_end")))
+                 .groupBy("_lkey", "window_end").agg((F.sum("temp_sum") / F.sum("readings")).alias("_mean"))
+                 .withColumnRenamed("window_end", "bucket_end"))
+    else:
+        means = own_window_means(partials, "_lkey", size, slide)
     return (rows.join(means, on=["_lkey", "bucket_end"], how="left")
             .withColumn(mean_col, F.when(F.col("location").isNotNull(), F.col("_mean")))
             .withColumnRenamed("bucket_end", "window_end")

@@ -179,11 +179,13 @@ def cut_over(spark: SparkSession, root: str, name: str, folder: str) -> DataFram
     history = stored(tables.stored_readings(spark, root).join(also_live, fields, "left").select(
         F.lit("stored").alias("source"), F.col("reading_id").cast("string").alias("key"), *fields,
         F.coalesce(ingest.unsendable(), unusable).alias(validate.REASON)), f"{work}/history")
-    rows = stored(lookup.attach_location(sent.unionByName(history.where(reason.isNull()).drop(validate.REASON)), registry)
-                  .withColumn(schemas.UUID, uuid_from_text(F.concat_ws("|", "source", "key"))), f"{work}/located")
+    rows = lookup.attach_location(sent.unionByName(history.where(reason.isNull()).drop(validate.REASON)), registry)
     sink_tables.create_if_missing(spark, name, schemas.JOINED_RESULT, f"{folder}/results")
-    missing = windows.with_window_mean(rows, mean_col=schemas.AVG_LAST_MINUTE).join(spark.table(name).select(schemas.UUID), schemas.UUID, "left_anti")
-    sink_tables.append(stored(missing, f"{work}/missing"), name, schemas.JOINED_RESULT, f"{folder}/results")
+    # Ids follow after the means, so that the rows are narrow while they move.
+    known = stored(spark.table(name).select(schemas.UUID), f"{work}/known")
+    missing = (windows.with_window_mean(rows, mean_col=schemas.AVG_LAST_MINUTE)
+               .withColumn(schemas.UUID, uuid_from_text(F.concat_ws("|", "source", "key"))).join(known, schemas.UUID, "left_anti"))
+    sink_tables.append(missing, name, schemas.JOINED_RESULT, f"{folder}/results")
     rejects = checked.select(F.lit("live").alias("source"), F.col("message_id").alias("key"), reason)
     return rejects.unionByName(history.select("source", "key", reason)).where(reason.isNotNull())
 
