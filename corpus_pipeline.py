@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.llm import byte_bpe, decontaminate, personal_data, similarity_join, toxicity
-from thermolake.llm.graph import Workspace, stored
+from thermolake.llm.graph import Workspace, light, stored
 from thermolake.session import run_dir
 
 
@@ -23,9 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document of smallest id in each group whose five-word runs overlap by four fifths."""
     found = similarity_join.jaccard_join(docs, n=5, num=80, den=100)
-    # Stored first, so that Spark knows its size and can broadcast it if small.
     copies = Workspace(spark, "corpus_copies").store(found.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(light(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from thermolake.llm import similarity_join
+from thermolake.llm import graph, similarity_join
 
 
 def brute_force(rows, n=3, num=90, den=100):
@@ -80,3 +80,21 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b c d", "x", 1), (1, "a b c d", "x", 1), (None, "a b c d", None, None), (2, "A b c d", None, 2)]
     got = sorted(map(tuple, similarity_join.jaccard_join(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 2, None)]
+
+
+def test_routing_keys_are_dealt_once(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i // 2}x{k}" for k in range(40)) + f" end{i}",) for i in range(20)], "text string")
+    keys = similarity_join._rare_keys(docs.mapInArrow(similarity_join._router(3, 90, 100), similarity_join._ROUTES))
+    assert len({r["set_id"] for r in keys.collect()}) == 20
+    assert "ReusedExchange" in keys._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_short_list_of_ids_is_sent_to_the_texts(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1")
+    try:
+        found = spark.range(1000).join(graph.light(spark.range(0, 1000, 7)), "id")
+        assert found.count() == 143 and "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)

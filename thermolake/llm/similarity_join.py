@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermolake.llm.graph import Workspace, components
+from thermolake.llm.graph import Workspace, components, light
 from thermolake.llm.words import SPACES, U64, column, groups, mix, ngrams, word_chunks
 
 #: One range can be left out for so many that are kept.
@@ -144,9 +144,11 @@ def _rare_keys(routes: DataFrame) -> DataFrame:
     # A set has one or two classes; the sign of ``room`` tells them apart.
     keys = (routes.select("set_id", F.posexplode("classes").alias("class", "own"))
             .select("set_id", F.when(F.col("class") == 0, F.col("own.spare")).otherwise(-1 - F.col("own.spare")).alias("room"),
-                    F.explode("own.keys").alias("key")))
-    known = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    shared = (keys.join(known, "key").groupBy("set_id", "room")
+                    F.explode("own.keys").alias("key")).where("key is not null").repartition("key"))
+    # Counted and joined by the same columns, the keys are computed and dealt once.
+    known = (keys.groupBy("key").agg(F.count("room").alias("rows"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+             .where("least < most").select("key", "rows"))
+    shared = (keys.join(known.hint("merge"), "key").groupBy("set_id", "room")
               .agg(F.sort_array(F.collect_set(F.struct("rows", "key"))).alias("shared")))
     spare = F.when(F.col("room") < 0, -1 - F.col("room")).otherwise(F.col("room"))
     rare = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - spare))
@@ -315,8 +317,6 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
     work = Workspace(docs.sparkSession, "similarity_join")
     docs = docs.select("doc_id", "text")
     profile = work.store(docs.mapInArrow(_profiler(n), _PROFILE), "profile")
-    # All routing keys together are about as large as the texts, so they are computed
-    # once to be counted and once to be joined, rather than stored in between.
     keys = work.store(_rare_keys(docs.mapInArrow(_router(n, num, den), _ROUTES)), "keys")
 
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
@@ -326,8 +326,7 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
 
     chosen = (profile.where("doc_id is not null").select("doc_id", "set_id").join(clusters, F.col("set_id") == F.col("node"))
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("root").alias("cluster")))
-    # Once stored, its size is known: if small, it is broadcast and the texts stay where they are.
-    texts = docs.join(work.store(chosen, "chosen"), "doc_id").select("text", "cluster", "set_id")
+    texts = docs.join(light(work.store(chosen, "chosen")), "doc_id").select("text", "cluster", "set_id")
     sets = (texts.mapInArrow(_fetcher(n), "set_id long, cluster long, n long, shingles binary")
             .dropDuplicates(["set_id"]))
     roots = components(_links(work.store(sets, "sets"), work, num, den), work, "roots")
