@@ -156,7 +156,7 @@ class LiveResults:
         Run it once the queries have caught up.  Each landed reading has its own id,
         so a second run, or one after a failure, adds only what is still missing.
         """
-        known = self.results().select("uuid")
+        known = self.results().where(F.col("batch") == MERGED).select("uuid")  # no other batch has late readings
         missing = self.late_readings().join(known, "uuid", "left_anti")
         path = f"{self.folder}/missing/{uuid.uuid4().hex}"
         missing.write.parquet(path)  # the table can't be read while it is written
