@@ -33,6 +33,17 @@ def test_equal_devices_and_missing_convergence(spark):
         models.refine_clusters(_devices(spark, [(0, 0, 0), (9, 0, 0)]), [[1, 0, 0], [2, 0, 0]], max_refinements=1)
 
 
+def test_clusters_are_made_from_stored_features(spark, tmp_path, monkeypatch):
+    """The result must not lead back to the messages, or they are parsed again."""
+    rows = [(f"d{i}", float(i // 5 * 10 + i % 5), 1.0 + i % 2, None if i == 3 else 0.1 * i) for i in range(20)]
+    spark.createDataFrame(rows, "device string, mean_temperature double, stddev_temperature double, slope_per_hour double").write.parquet(f"{tmp_path}/source")
+    monkeypatch.setattr(models, "device_features", lambda spark, root: spark.read.parquet(f"{root}/source"))
+    found = models.device_profile_clusters(spark, str(tmp_path))
+    assert found.inputFiles() and not any(str(tmp_path / "source") in f for f in found.inputFiles())
+    assert {(r["device"], r["mean_temperature"], r["slope_per_hour"]) for r in found.collect()} == {(d, m, s) for d, m, _, s in rows}
+    assert {r["cluster"] for r in found.collect()} == {0, 1, 2, 3}
+
+
 def test_forecast_hours_do_not_depend_on_volume(spark):
     at = lambda h, m, s=0: datetime.datetime(2026, 3, 2, h, m, s, tzinfo=datetime.timezone.utc)
     rows = [(at(9, 5),)] * 5000 + [(at(15, 1),), (at(16, 0, 20),)]  # the last one was republished after the span's end

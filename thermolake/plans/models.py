@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.time import shift, utc_hour
 from thermolake.plans import summaries
+from thermolake.session import run_dir, stored
 
 CLUSTERS = 4
 MIN_READINGS = 10
@@ -41,15 +42,15 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 
 def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """Nearest center and its squared Euclidean distance; the k centers travel as literals."""
-    dists = [sum((F.col(f"z_{c}") - F.lit(float(v))) ** 2 for c, v in zip(FEATURES, center))
-             for center in centers]
-    best = F.lit(0)
-    best_d = dists[0]
-    for i, d in enumerate(dists[1:], start=1):
-        best = F.when(d < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, d)
-    return df.withColumn("cluster", best.cast("int")).withColumn("_distance", best_d)
+    """Nearest center and its squared Euclidean distance.
+
+    The k centers travel as one array, so that Spark can use the same compiled
+    code however often they move.
+    """
+    squared = lambda center: sum((F.col(f"z_{c}") - center[i]) ** 2 for i, c in enumerate(FEATURES))
+    each = F.transform(F.lit(centers), lambda center, i: F.struct(squared(center).alias("distance"), i.alias("cluster")))
+    best = df.withColumn("_best", F.array_min(each))
+    return best.withColumn("cluster", F.col("_best.cluster")).withColumn("_distance", F.col("_best.distance")).drop("_best")
 
 
 def refine_clusters(z: DataFrame, centers: list[list[float]], max_refinements: int = 1000) -> DataFrame:
@@ -80,8 +81,10 @@ def device_profile_clusters(spark: SparkSession, root: str, k: int = CLUSTERS, s
 
     Spark ML's k-means gives the start, and ``refine_clusters`` takes it to a
     fixed point, so every device ends nearest to its own cluster's mean.
+    The features are stored, so the messages are read once only.
     """
-    z = _standardised(device_features(spark, root)).persist()
+    folder = run_dir(spark, "device_profiles")
+    z = stored(_standardised(stored(device_features(spark, root), f"{folder}/features")), f"{folder}/standardised").persist()
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="_v").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=100).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
