@@ -89,6 +89,26 @@ def test_routing_keys_are_dealt_once(spark):
     assert "ReusedExchange" in keys._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_shared_routing_keys_leave_their_packs(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(60)]
+    texts += [t.replace(" ", " more ", 1) for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    packs = docs.mapInArrow(similarity_join._packer(3, 90, 100), similarity_join._PACKS)
+    found = packs.repartition("part").sortWithinPartitions("part").mapInArrow(similarity_join._shared_routes, similarity_join._ROUTES)
+    routes = docs.mapInArrow(similarity_join._router(3, 90, 100), similarity_join._ROUTES).collect()
+    every = [(r["set_id"] % 2**64 >> 24, c["spare"] if i == 0 else -1 - c["spare"], k % 2**64 >> 13)
+             for r in routes for i, c in enumerate(r["classes"]) for k in c["keys"]]
+    holders = {}
+    for who, _, key in every:
+        holders.setdefault(key, set()).add(who)
+    assert sorted((r["set_id"], c["spare"], k) for r in found.collect() for c in r["classes"] for k in c["keys"]) == sorted(
+        x for x in every if len(holders[x[2]]) > 1)
+    # Each key takes its own bytes and little more.
+    size = packs.selectExpr("sum(length(keys) + length(sets) + length(low))").first()[0]
+    assert size == 11 * len(every)
+
+
 def test_a_short_list_of_ids_is_sent_to_the_texts(spark):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)

@@ -46,9 +46,16 @@ BLOCK = 500_000
 LEADERS = 32
 #: A list is dense if it holds more than one in so many sets.
 DENSE = 8
+#: Routing keys travel in so many groups, by their first bits.
+GROUP_BITS = 11
+#: Bytes kept of the rest of a key, and of a set's id.  A chance match merely adds a candidate.
+SHORT = 5
+#: Routing keys packed at a time.
+PACKED = 1 << 20
 
 _PROFILE = "doc_id long, n_shingles long, set_id long"
 _ROUTES = "set_id long, classes array<struct<spare: int, keys: array<long>>>"
+_PACKS = "part int, keys binary, sets binary, low binary, high binary"
 
 
 def shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -139,6 +146,66 @@ def _router(n: int, num: int, den: int):
     return route
 
 
+def _cut(values: np.ndarray, low: int, high: int, ends: np.ndarray) -> pa.Array:
+    """Bytes ``low`` to ``high`` of each value, in one binary for each stretch between ``ends``."""
+    data = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, low:high])
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * (high - low)).astype(np.int32)), pa.py_buffer(data)])
+
+
+def _joined(binaries: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The values of ``width`` bytes each in some binaries."""
+    data = np.frombuffer(b"".join(binaries.to_pylist()), dtype=np.uint8).reshape(-1, width)
+    out = np.zeros((len(data), 8), dtype=np.uint8)
+    out[:, :width] = data
+    return out.view("<u8").ravel()
+
+
+def _packer(n: int, num: int, den: int):
+    """The routing keys of many sets, packed by their first bits.
+
+    Nearly all keys belong to one set only.  A row for each would take twice the room.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for routes in _router(n, num, den)(batches):
+            classes = column(routes, "classes")
+            own, lists = np.diff(classes.offsets), classes.values.field("keys")
+            lengths, second = np.diff(lists.offsets), np.arange(own.sum()) > np.repeat(classes.offsets.to_numpy()[:-1], own)
+            ids = np.repeat(column(routes, "set_id").to_numpy().view(U64) >> U64(64 - 8 * SHORT), own)
+            # The last bit tells a set's two classes apart.
+            spare = classes.values.field("spare").to_numpy().astype(np.int64) * 2 + second
+            every = lists.values.to_numpy().view(U64), np.repeat(ids, lengths), np.repeat(spare, lengths)
+            for i in range(0, len(every[0]), PACKED):
+                keys, sets, rooms = (x[i:i + PACKED] for x in every)
+                part = (keys >> U64(64 - GROUP_BITS)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                parts, starts = np.unique(part[order], return_index=True)
+                ends = np.append(starts, len(part))
+                keys = keys[order] >> U64(64 - GROUP_BITS - 8 * SHORT)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts), _cut(keys, 0, SHORT, ends), _cut(sets[order], 0, SHORT, ends),
+                     _cut(rooms[order], 0, 1, ends), _cut(rooms[order], 1, 4, ends)], names=["part", "keys", "sets", "low", "high"])
+    return pack
+
+
+def _shared_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packed keys that several sets have, one a row; a set's second class has a negative ``spare``."""
+    for own in groups(batches, "part"):
+        keys, sets = _joined(own["keys"], SHORT), _joined(own["sets"], SHORT)
+        order = np.argsort(keys, kind="stable")
+        keys, sets = keys[order], sets[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        shared = np.minimum.reduceat(sets, starts) < np.maximum.reduceat(sets, starts)
+        kept = np.flatnonzero(np.repeat(shared, np.diff(np.append(starts, len(keys)))))
+        room = (_joined(own["low"], 1) + (_joined(own["high"], 3) << U64(8)))[order[kept]].astype(np.int64)
+        room = np.where(room % 2, -1 - room // 2, room // 2).astype(np.int32)
+        keys = keys[kept] + (U64(own["part"][0].as_py()) << U64(8 * SHORT))
+        each = pa.array(np.arange(len(kept) + 1, dtype=np.int32))
+        lists = pa.ListArray.from_arrays(each, pa.array(keys.astype(np.int64)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sets[kept].astype(np.int64)), pa.ListArray.from_arrays(each, pa.StructArray.from_arrays([pa.array(room), lists], ["spare", "keys"]))],
+            names=["set_id", "classes"])
+
+
 def _rare_keys(routes: DataFrame) -> DataFrame:
     """(set_id, key): the keys of each set that others have too, without the most frequent it can spare."""
     # A set has one or two classes; the sign of ``room`` tells them apart.
@@ -265,8 +332,10 @@ def _blocks() -> Column:
 
 def _links(sets: DataFrame, work: Workspace, num: int, den: int) -> DataFrame:
     """Links within clusters, given their sets (set_id, cluster, n, shingles)."""
-    weight = sets.groupBy("cluster").agg(_blocks().alias("blocks"))
-    sets = sets.join(weight, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    # A cluster of several blocks has more than BLOCK n-grams, so these are few.
+    weight = F.broadcast(sets.groupBy("cluster").agg(_blocks().alias("blocks")).where("blocks > 1"))
+    sets = (sets.join(weight, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+            .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")))
     small = sets.where("blocks = 1").select(F.xxhash64("cluster").alias("unit"), "set_id", "shingles", F.lit(True).alias("asks"))
     links = work.store(_search(small, num, den), "links")
     large = sets.where("blocks > 1")
@@ -317,14 +386,16 @@ def jaccard_join(docs: DataFrame, n: int = 3, num: int = 90, den: int = 100) ->
     work = Workspace(docs.sparkSession, "similarity_join")
     docs = docs.select("doc_id", "text")
     profile = work.store(docs.mapInArrow(_profiler(n), _PROFILE), "profile")
-    keys = work.store(_rare_keys(docs.mapInArrow(_router(n, num, den), _ROUTES)), "keys")
+    packs = docs.mapInArrow(_packer(n, num, den), _PACKS).repartition("part").sortWithinPartitions("part")
+    keys = work.store(_rare_keys(packs.mapInArrow(_shared_routes, _ROUTES)), "keys")
 
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub <> top")
     ties = keys.join(hubs, "key").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     clusters = components(ties, work, "ties")
     work.drop("keys")
 
-    chosen = (profile.where("doc_id is not null").select("doc_id", "set_id").join(clusters, F.col("set_id") == F.col("node"))
+    short = F.shiftrightunsigned("set_id", 64 - 8 * SHORT)
+    chosen = (profile.where("doc_id is not null").select("doc_id", "set_id").join(clusters, short == F.col("node"))
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("root").alias("cluster")))
     texts = docs.join(light(work.store(chosen, "chosen")), "doc_id").select("text", "cluster", "set_id")
     sets = (texts.mapInArrow(_fetcher(n), "set_id long, cluster long, n long, shingles binary")
