@@ -81,18 +81,19 @@ def device_profile_clusters(spark: SparkSession, root: str, k: int = CLUSTERS, s
 
     Spark ML's k-means gives the start, and ``refine_clusters`` takes it to a
     fixed point, so every device ends nearest to its own cluster's mean.
-    The features are stored, so the messages are read once only.
+    The features are stored for this while they are still held, so the messages are read once only.
     """
-    folder = run_dir(spark, "device_profiles")
-    z = stored(_standardised(stored(device_features(spark, root), f"{folder}/features")), f"{folder}/standardised").persist()
+    features = device_features(spark, root).persist()
+    z = _standardised(features).persist()
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="_v").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=100).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     # With fewer distinct devices than clusters, k-means gives fewer centers.
     centers += [centers[0]] * (k - len(centers))
-    assigned = refine_clusters(z, centers)
+    devices = stored(z, f"{run_dir(spark, 'device_profiles')}/devices")
     z.unpersist()
-    return assigned.select("device", *FEATURES, "cluster")
+    features.unpersist()
+    return refine_clusters(devices, centers).select("device", *FEATURES, "cluster")
 
 
 FORECAST_HOURS = 6
